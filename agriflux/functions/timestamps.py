@@ -59,10 +59,9 @@ def _offset_text(ts, zone: str, colon: bool) -> Column:
     off = _offset_seconds(ts, zone)
     sign = F.when(off < 0, F.lit("-")).otherwise(F.lit("+"))
     mins = F.abs(off) / 60
-    hh = F.floor(mins / 60).cast("int")
-    mm = F.pmod(F.floor(mins), F.lit(60)).cast("int")
-    fmt = "%s%02d:%02d" if colon else "%s%02d%02d"
-    return F.format_string(fmt, sign, hh, mm)
+    hh = F.lpad(F.floor(mins / 60).cast("string"), 2, "0")
+    mm = F.lpad(F.pmod(F.floor(mins), F.lit(60)).cast("string"), 2, "0")
+    return F.concat(sign, hh, F.lit(":"), mm) if colon else F.concat(sign, hh, mm)
 
 
 def iso_local_text(ts, zone: str, colon: bool = False) -> Column:

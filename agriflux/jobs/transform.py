@@ -125,7 +125,7 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_readings(tables(spark, tables_dir).readings, SETTINGS)
+    return cleaning.clean_readings(tables(spark, tables_dir).readings, SETTINGS, keep_instant=True)
 
 
 def bad_timestamp_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agriflux.functions.missing import is_missing, missing_to_null
-from agriflux.session import lookup_join
+from agriflux.functions.timestamps import parse_instant
+from agriflux.session import lookup_join, materialize
 from agriflux.settings import DATA_COLUMNS, Settings
 
 INCOMPLETE_KEYS = ("sensor_id", "timestamp", "reading_type", "value")
@@ -115,14 +116,21 @@ def capped_value(threshold: float = 3.0, low_outliers: str = "symmetric"):
     return F.when(outlier_flag(threshold), side).otherwise(v)
 
 
-def cleaning_frame(raw: DataFrame, settings: Settings = Settings(), by: Sequence[str] = ()) -> DataFrame:
+def cleaning_frame(raw: DataFrame, settings: Settings = Settings(), by: Sequence[str] = (),
+                   materialized: bool = True) -> DataFrame:
     """Distinct rows of the batch with every cleaning decision spelled out.
 
     Columns: ``by``, the seven data columns (battery filled, value not yet capped), ``copies``,
     ``battery_was_missing``, ``incomplete``, ``mean_value``, ``std_value``, ``z_score``,
-    ``is_outlier`` and ``capped_value``. Filters of this frame give every cleaning query.
+    ``is_outlier``, ``capped_value`` and ``instant`` (the parsed timestamp, null when it does
+    not parse). Filters of this frame give every cleaning query.
+
+    The distinct rows are written once (``materialized``): the median, the moments and the
+    rows themselves each read that copy, so the deduplicating shuffle runs a single time.
     """
-    counted = dedupe_counted(raw, by)
+    counted = dedupe_counted(raw, by).withColumn("instant", parse_instant("timestamp"))
+    if materialized:
+        counted = materialize(counted)
     medians = battery_median(counted, by, exact=settings.median == "exact",
                              accuracy=settings.median_accuracy)
     filled = fill_battery(counted, medians, by, max_rows=settings.broadcast_rows)
@@ -138,8 +146,14 @@ def cleaning_frame(raw: DataFrame, settings: Settings = Settings(), by: Sequence
     })
 
 
-def clean_readings(raw: DataFrame, settings: Settings = Settings(), by: Sequence[str] = ()) -> DataFrame:
-    """The cleaned batch: one row per distinct complete row, values capped per reading type."""
-    frame = cleaning_frame(raw, settings, by)
+def clean_readings(raw: DataFrame, settings: Settings = Settings(), by: Sequence[str] = (),
+                   materialized: bool = True, keep_instant: bool = False) -> DataFrame:
+    """The cleaned batch: one row per distinct complete row, values capped per reading type.
+
+    ``keep_instant`` also returns ``instant``, the parsed timestamp, so later steps need not
+    parse the text again.
+    """
+    frame = cleaning_frame(raw, settings, by, materialized)
     cols = [F.col("capped_value").alias("value") if c == "value" else F.col(c) for c in DATA_COLUMNS]
-    return frame.filter(~F.col("incomplete")).select(*by, *cols)
+    extra = ["instant"] if keep_instant else []
+    return frame.filter(~F.col("incomplete")).select(*by, *cols, *extra)

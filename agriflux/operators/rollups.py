@@ -32,14 +32,27 @@ def rolling_means(daily: DataFrame, days: int = 7) -> DataFrame:
     return daily.withColumn("rolling_7day_avg", F.avg("daily_avg_value").over(w))
 
 
+DAILY_STATS = ("daily_avg_value", "daily_record_count", "rolling_7day_avg")
+
+
+def daily_by_sensor_day(daily: DataFrame) -> DataFrame:
+    """The daily rows folded to one row per ``(date, sensor_id)``: a map from type to its stats."""
+    stats = F.struct(*[F.col(c) for c in DAILY_STATS])
+    return daily.groupBy("date", "sensor_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("reading_type"), stats))).alias("_daily"))
+
+
 def attach_daily(df: DataFrame, daily: DataFrame) -> DataFrame:
     """Each row gets its series-day statistics; the row count is unchanged.
 
-    The daily table is an aggregate, far smaller than the rows. Adaptive execution measures it
-    at run time and broadcasts it when small, otherwise sort-merge joins it and splits any
-    skewed series-day.
+    The join key is ``(date, sensor_id)``, the layout of the published partitions, so the
+    join's shuffle also clusters the rows for the partitioned write. The right side is an
+    aggregate far smaller than the rows: adaptive execution broadcasts it when it is small,
+    and otherwise sort-merge joins it, splitting a skewed sensor-day over several tasks.
     """
-    return df.join(daily, list(DAILY_KEYS), "left")
+    joined = df.join(daily_by_sensor_day(daily), ["date", "sensor_id"], "left")
+    stats = F.element_at(F.col("_daily"), F.col("reading_type"))
+    return joined.withColumns({c: stats[c] for c in DAILY_STATS}).drop("_daily")
 
 
 def daily_summary(df: DataFrame) -> DataFrame:

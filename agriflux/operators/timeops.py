@@ -20,9 +20,14 @@ def parse_timestamps(df: DataFrame) -> DataFrame:
         "parsed", F.col("instant").isNotNull())
 
 
+def _instant(df: DataFrame):
+    """The parsed instant: the ``instant`` column when present, else parsed from the text."""
+    return F.col("instant") if "instant" in df.columns else parse_instant("timestamp")
+
+
 def bad_timestamp_rows(df: DataFrame) -> DataFrame:
     """Rows whose timestamp text does not parse: the rows ``localize_time`` sets aside."""
-    return df.filter(parse_instant("timestamp").isNull())
+    return df.filter(_instant(df).isNull())
 
 
 class BadTimestampError(ValueError):
@@ -34,9 +39,10 @@ def localize_time(df: DataFrame, zone: str) -> DataFrame:
 
     Fractions of a second are cut, not rounded, for the text and for every later step.
     """
-    parsed = df.withColumn("timestamp_dt", whole_seconds(parse_instant("timestamp")))
-    kept = parsed.filter(F.col("timestamp_dt").isNotNull())
-    return kept.withColumn("timestamp", iso_local_text("timestamp_dt", zone))
+    kept = df.filter(_instant(df).isNotNull())
+    parsed = kept.withColumn("timestamp_dt", whole_seconds(_instant(kept)))
+    out = parsed.withColumn("timestamp", iso_local_text("timestamp_dt", zone))
+    return out.drop("instant") if "instant" in df.columns else out
 
 
 def calendar_columns(df: DataFrame, zone: str, ts: str = "timestamp_dt") -> DataFrame:

@@ -15,6 +15,7 @@ from agriflux.operators.cleaning import clean_readings
 from agriflux.operators.enrich import calibrate, flag_anomalies
 from agriflux.operators.rollups import attach_daily, daily_means, rolling_means
 from agriflux.operators.timeops import BadTimestampError, bad_timestamp_rows, calendar_columns, localize_time
+from agriflux.session import materialize
 from agriflux.settings import DATA_COLUMNS, Settings
 
 ROW_COLUMNS = (*DATA_COLUMNS, "raw_value", "anomalous_reading", "timestamp_dt", "date", "year", "month", "day")
@@ -39,7 +40,8 @@ def rows_from_cleaned(cleaned: DataFrame, calibration_rules: DataFrame, range_ru
 def transformed_rows(raw: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame,
                      settings: Settings = Settings(), by: Sequence[str] = ()) -> DataFrame:
     """Cleaned, localised, calibrated and flagged rows with local calendar columns."""
-    return rows_from_cleaned(clean_readings(raw, settings, by), calibration_rules, range_rules, settings, by)
+    cleaned = clean_readings(raw, settings, by, keep_instant=True)
+    return rows_from_cleaned(cleaned, calibration_rules, range_rules, settings, by)
 
 
 def daily_rolling(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -47,8 +49,15 @@ def daily_rolling(rows: DataFrame, settings: Settings = Settings()) -> DataFrame
     return rolling_means(daily_means(rows), settings.rolling_days).select(*DAILY_COLUMNS)
 
 
-def with_daily(rows: DataFrame, settings: Settings = Settings(), extra: Sequence[str] = ()) -> DataFrame:
-    """Attach daily and rolling means to transformed rows, in the published column order."""
+def with_daily(rows: DataFrame, settings: Settings = Settings(), extra: Sequence[str] = (),
+               materialized: bool = True) -> DataFrame:
+    """Attach daily and rolling means to transformed rows, in the published column order.
+
+    The rows feed both the daily aggregate and the join, so they are written once first
+    (``materialized``) rather than computed twice.
+    """
+    if materialized:
+        rows = materialize(rows)
     return attach_daily(rows, daily_rolling(rows, settings)).select(*extra, *ENRICHED_COLUMNS)
 
 

@@ -66,3 +66,17 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
     if row_count_at_most(probe, max_rows):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it from there.
+
+    Used where several branches of a plan read the same expensive intermediate (the
+    deduplicated batch feeds the median, the moments and the main path): each branch then
+    scans the written columns instead of repeating the shuffle that made them, and a lost
+    executor rereads files rather than recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/agriflux-stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -20,6 +20,11 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_columns: str) -> N
 
 
 def write_metric_csv(metrics: DataFrame, path: str) -> None:
-    """One CSV file with header ``metric,value`` and no index column; the table is small."""
+    """One CSV file with header ``metric,value`` and no index column; the table is small.
+
+    Whitespace is kept, so a type name with a trailing space stays its own metric.
+    """
     (metrics.select("metric", "value").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
