@@ -38,7 +38,7 @@ SELECT d.file_path,
             WHEN coalesce(n, 0) = 0 THEN 'empty' ELSE 'accepted' END AS status,
        CASE WHEN footer_columns IS NOT NULL THEN coalesce(n, 0) END AS row_count,
        CASE WHEN footer_columns IS NOT NULL THEN {_MISSING_LIST_SQL} END AS missing_columns,
-       CASE WHEN footer_columns IS NOT NULL THEN {_MISMATCH_LIST_SQL} END AS type_mismatches
+       CASE WHEN footer_columns IS NOT NULL THEN coalesce({_MISMATCH_LIST_SQL}, []) END AS type_mismatches
 FROM d LEFT JOIN c USING (file_path)
 """
 
@@ -111,10 +111,10 @@ SELECT DISTINCT file_path, 'timestamp' AS column_name, 'Invalid timestamp format
 FROM readings WHERE file_path IN (SELECT file_path FROM m) AND timestamp IS NOT NULL AND ({INSTANT_SQL}) IS NULL
 UNION ALL
 SELECT file_path, 'value', 'Value column is not numeric' FROM f
-WHERE NOT list_contains({_NUMERIC_SQL}, footer_types[list_position(footer_columns, 'value')])
+WHERE footer_types IS NOT NULL AND NOT list_contains({_NUMERIC_SQL}, footer_types[list_position(footer_columns, 'value')])
 UNION ALL
 SELECT file_path, 'battery_level', 'Battery level column is not numeric' FROM f
-WHERE NOT list_contains({_NUMERIC_SQL}, footer_types[list_position(footer_columns, 'battery_level')])
+WHERE footer_types IS NOT NULL AND NOT list_contains({_NUMERIC_SQL}, footer_types[list_position(footer_columns, 'battery_level')])
 """
 
 

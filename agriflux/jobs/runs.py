@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from agriflux.jobs.common import LANDING_DIR, SETTINGS, tables
 from agriflux.operators import ingest, ledger, rollups
 from agriflux.plans import history, pipeline
-from agriflux.plans.transform import daily_rolling
+from agriflux.plans.transform import ENRICHED_COLUMNS, daily_rolling
 from agriflux.session import new_run_dir
 from agriflux.sinks.published import publish, read_published
 
@@ -133,12 +133,14 @@ def late_file_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_id = ledger.next_batch_id(t.ledger)
     history.write_curated(everything.filter(F.col("batch_id") != new_id), curated_path, replace_all=True)
     publish(history.publishable(history.read_curated(spark, curated_path), SETTINGS), published_path,
-            replace_all=True)
+            replace_all=True, clustered=True)
     history.write_curated(everything.filter(F.col("batch_id") == new_id), curated_path)
     stored = history.read_curated(spark, curated_path)
     mine = stored.filter(F.col("batch_id") == new_id)
     parts = history.partitions_to_rewrite(stored, history.touched_partitions(mine), SETTINGS,
                                           SETTINGS.broadcast_rows)
     parts = parts.checkpoint()
-    publish(history.rewrite_rows(stored, parts, SETTINGS, SETTINGS.broadcast_rows), published_path)
-    return read_published(spark, published_path).join(parts, ["date", "sensor_id"], "left_semi")
+    publish(history.rewrite_rows(stored, parts, SETTINGS, SETTINGS.broadcast_rows), published_path,
+            clustered=True)
+    rewritten = read_published(spark, published_path).join(parts, ["date", "sensor_id"], "left_semi")
+    return rewritten.select(*ENRICHED_COLUMNS)

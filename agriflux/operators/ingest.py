@@ -51,7 +51,8 @@ def _type_mismatches(columns: Column, types: Column) -> Column:
         return F.when(cond, name)
 
     flagged = F.zip_with(columns, types, wrong)
-    return F.array_sort(F.array_distinct(F.filter(flagged, lambda n: n.isNotNull())))
+    found = F.array_sort(F.array_distinct(F.filter(flagged, lambda n: n.isNotNull())))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def rows_per_file(readings: DataFrame) -> DataFrame:
@@ -171,7 +172,8 @@ def type_issues(readings: DataFrame, manifest: DataFrame, max_broadcast_rows: in
     bad_ts = (rows.filter(F.col("timestamp").isNotNull() & ~parses("timestamp"))
               .select("file_path").distinct()
               .select("file_path", F.lit("timestamp").alias("column_name"), F.lit(TIMESTAMP_ISSUE).alias("issue")))
-    kinds = F.map_from_arrays(F.col("footer_columns"), F.col("footer_types"))
+    aligned = F.size("footer_columns") == F.size("footer_types")
+    kinds = F.when(aligned, F.map_from_arrays(F.col("footer_columns"), F.col("footer_types")))
     numeric = F.array(*[F.lit(t) for t in NUMERIC_FOOTER_TYPES])
     col_issues = accepted.select(
         "file_path",

@@ -17,7 +17,10 @@ from agriflux.operators.timeops import with_hour_start
 from agriflux.session import lookup_join
 from agriflux.settings import SERIES_KEYS
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def range_issues(df: DataFrame, rules: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -73,8 +76,9 @@ def missing_hours(hourly: DataFrame) -> DataFrame:
     nxt = hourly.select(*SERIES_KEYS, "hour_start", F.lead("hour_start").over(w).alias("next_hour"))
     gaps = nxt.filter(F.col("next_hour").isNotNull()
                       & (F.unix_seconds("next_hour") - F.unix_seconds("hour_start") > 3600))
+    step = _hour()
     return gaps.select(*SERIES_KEYS, F.explode(F.sequence(
-        F.col("hour_start") + _HOUR, F.col("next_hour") - _HOUR, _HOUR)).alias("hour_start"))
+        F.col("hour_start") + step, F.col("next_hour") - step, step)).alias("hour_start"))
 
 
 def expected_hour_grid(hourly: DataFrame) -> DataFrame:

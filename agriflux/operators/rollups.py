@@ -42,15 +42,19 @@ def daily_by_sensor_day(daily: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(F.col("reading_type"), stats))).alias("_daily"))
 
 
-def attach_daily(df: DataFrame, daily: DataFrame) -> DataFrame:
+def attach_daily(df: DataFrame, daily: DataFrame, cluster: bool = False) -> DataFrame:
     """Each row gets its series-day statistics; the row count is unchanged.
 
-    The join key is ``(date, sensor_id)``, the layout of the published partitions, so the
-    join's shuffle also clusters the rows for the partitioned write. The right side is an
-    aggregate far smaller than the rows: adaptive execution broadcasts it when it is small,
-    and otherwise sort-merge joins it, splitting a skewed sensor-day over several tasks.
+    The join key is ``(date, sensor_id)``, the layout of the published partitions. The right
+    side is an aggregate far smaller than the rows: adaptive execution broadcasts it when it is
+    small, and otherwise sort-merge joins it, splitting a skewed sensor-day over several tasks.
+    ``cluster=True`` asks for the sort-merge join always, so its shuffle also clusters the rows
+    by ``(date, sensor_id)`` for a partitioned write that then needs no shuffle of its own.
     """
-    joined = df.join(daily_by_sensor_day(daily), ["date", "sensor_id"], "left")
+    right = daily_by_sensor_day(daily)
+    if cluster:
+        right = right.hint("shuffle_merge")
+    joined = df.join(right, ["date", "sensor_id"], "left")
     stats = F.element_at(F.col("_daily"), F.col("reading_type"))
     return joined.withColumns({c: stats[c] for c in DAILY_STATS}).drop("_daily")
 

@@ -63,11 +63,15 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).option("basePath", path).parquet(path).select(*CURATED_COLUMNS)
 
 
-def publishable(history: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Curated rows with local calendar parts and the series-day means over the given history."""
+def publishable(history: DataFrame, settings: Settings = Settings(), cluster: bool = True) -> DataFrame:
+    """Curated rows with local calendar parts and the series-day means over the given history.
+
+    With ``cluster`` the result comes out hash-clustered by ``(date, sensor_id)``, ready for
+    ``publish(..., clustered=True)``.
+    """
     dated = history.withColumns({k: v for k, v in local_calendar("timestamp_dt", settings.local_timezone).items()
                                  if k != "date"})
-    return attach_daily(dated, daily_rolling(dated, settings)).select(*ENRICHED_COLUMNS)
+    return attach_daily(dated, daily_rolling(dated, settings), cluster=cluster).select(*ENRICHED_COLUMNS)
 
 
 def touched_partitions(batch: DataFrame) -> DataFrame:
@@ -98,7 +102,8 @@ def rewrite_rows(history: DataFrame, partitions: DataFrame, settings: Settings =
     sensors = partitions.select("sensor_id").distinct()
     hist = lookup_join(history, sensors, "sensor_id", "left_semi", max_rows=max_rows)
     enriched = publishable(hist, settings)
-    return lookup_join(enriched, partitions, ["date", "sensor_id"], "left_semi", max_rows=max_rows)
+    return lookup_join(enriched, partitions, ["date", "sensor_id"], "left_semi", max_rows=max_rows) \
+        .select(*ENRICHED_COLUMNS)
 
 
 def write_summaries(history_enriched: DataFrame, daily_path: str, sensor_path: str) -> None:

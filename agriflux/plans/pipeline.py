@@ -181,7 +181,20 @@ def _process(spark: SparkSession, layout: Layout, batch_id: int, files: DataFram
     overwrite_partitions(_failed(files).withColumn("batch_id", tag), layout.failed_files, "batch_id")
 
     accepted = files.filter(F.col("status") == ingest.ACCEPTED).select("file_path")
-    batch = ingest.rows_of_files(readings, accepted, settings.broadcast_rows).withColumn("batch_id", tag)
+    batch = ingest.rows_of_files(readings, accepted, settings.broadcast_rows)
+    return process_rows(spark, layout, batch_id, batch, calibration_rules, range_rules, settings, replace_all)
+
+
+def process_rows(spark: SparkSession, layout: Layout, batch_id: int, batch: DataFrame,
+                 calibration_rules: DataFrame, range_rules: DataFrame, settings: Settings = Settings(),
+                 replace_all: bool = False) -> int:
+    """Transform one loaded batch and publish it; returns the number of transformed rows.
+
+    Quarantines unparsable rows, writes the batch's curated partition, rewrites the published
+    partitions it affects, replaces the summaries and writes the batch's metric CSV.
+    """
+    tag = F.lit(batch_id).cast("bigint")
+    batch = batch.withColumn("batch_id", tag)
     cleaned = clean_readings(batch, settings, by=("batch_id",), keep_instant=True)
     overwrite_partitions(bad_timestamp_rows(cleaned).select("batch_id", *DATA_COLUMNS), layout.bad_rows, "batch_id")
     curated = rows_from_cleaned(cleaned, calibration_rules, range_rules, settings, by=("batch_id",))
@@ -190,11 +203,12 @@ def _process(spark: SparkSession, layout: Layout, batch_id: int, files: DataFram
     history = read_curated(spark, layout.curated)
     mine = history.filter(F.col("batch_id") == tag)
     if replace_all:
-        publish(publishable(history, settings), layout.published, settings.partition_columns, replace_all=True)
+        publish(publishable(history, settings), layout.published, settings.partition_columns,
+                replace_all=True, clustered=True)
     else:
         parts = partitions_to_rewrite(history, touched_partitions(mine), settings, settings.broadcast_rows)
         publish(rewrite_rows(history, parts, settings, settings.broadcast_rows), layout.published,
-                settings.partition_columns)
+                settings.partition_columns, clustered=True)
     write_summaries(read_published(spark, layout.published), layout.daily_summary, layout.sensor_summary)
     write_metric_csv(quality_metrics(mine), layout.report(batch_id))
     return mine.count()

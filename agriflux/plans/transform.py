@@ -50,15 +50,16 @@ def daily_rolling(rows: DataFrame, settings: Settings = Settings()) -> DataFrame
 
 
 def with_daily(rows: DataFrame, settings: Settings = Settings(), extra: Sequence[str] = (),
-               materialized: bool = True) -> DataFrame:
+               materialized: bool = True, cluster: bool = False) -> DataFrame:
     """Attach daily and rolling means to transformed rows, in the published column order.
 
     The rows feed both the daily aggregate and the join, so they are written once first
-    (``materialized``) rather than computed twice.
+    (``materialized``) rather than computed twice. ``cluster`` leaves the result clustered
+    by ``(date, sensor_id)`` for a partitioned write.
     """
     if materialized:
         rows = materialize(rows)
-    return attach_daily(rows, daily_rolling(rows, settings)).select(*extra, *ENRICHED_COLUMNS)
+    return attach_daily(rows, daily_rolling(rows, settings), cluster=cluster).select(*extra, *ENRICHED_COLUMNS)
 
 
 def enriched_readings(raw: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame,
