@@ -20,6 +20,7 @@ from agriflux.operators import ingest
 from agriflux.operators.ledger import COMMITTED, ledger_rows
 from agriflux.plans import pipeline
 from agriflux.settings import DATA_COLUMNS, Settings
+from agriflux.sources.landing import metadata_path
 from agriflux.sinks.tables import overwrite_partitions
 
 FILE_ROW_SCHEMA = ("sensor_id string, timestamp string, reading_type string, value double, "
@@ -32,7 +33,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(landing_dir)
-    return rows.select(F.col("_metadata.file_path").alias("file_path"), *DATA_COLUMNS)
+    return rows.select(metadata_path().alias("file_path"), *DATA_COLUMNS)
 
 
 def _accepted_rows(batch: DataFrame, listing: DataFrame) -> DataFrame:
