@@ -9,36 +9,57 @@ from agriflux.jobs.common import SETTINGS, tables
 from agriflux.operators import cleaning
 from agriflux.settings import DATA_COLUMNS, Settings
 
-# DuckDB statements of the cleaning steps, over a view ``readings``.
-DISTINCT_READINGS_SQL = """
-SELECT DISTINCT sensor_id, timestamp, reading_type, value, battery_level, firmware, rssi_dbm
-FROM readings
-"""
-
-BATTERY_FILLED_SQL = f"""
-WITH distinct_rows AS ({DISTINCT_READINGS_SQL}),
+# DuckDB statements of the cleaning steps. ``cleaning_sql`` writes them over any source of raw rows,
+# optionally cleaned per batch (``key``, for example ``batch_id``); the constants use ``readings``.
+_DATA = "sensor_id, timestamp, reading_type, value, battery_level, firmware, rssi_dbm"
+
+
+def cleaning_sql(source: str = "readings", key: str = "") -> dict[str, str]:
+    """The distinct, battery-filled, complete and cleaned rows and the type moments, as SQL."""
+    k = f"{key}, " if key else ""
+    distinct = f"SELECT DISTINCT {k}{_DATA} FROM {source}"
+    join_med = f"JOIN med USING ({key})" if key else "CROSS JOIN med"
+    group_med = f"GROUP BY {key}" if key else ""
+    filled = f"""
+WITH distinct_rows AS ({distinct}),
 med AS (
-  SELECT median(battery_level) FILTER (WHERE battery_level IS NOT NULL AND NOT isnan(battery_level)) AS m
-  FROM distinct_rows
+  SELECT {k}median(battery_level) FILTER (WHERE battery_level IS NOT NULL AND NOT isnan(battery_level)) AS m
+  FROM distinct_rows {group_med}
 )
-SELECT sensor_id, timestamp, reading_type, value,
-       CASE WHEN battery_level IS NULL OR isnan(battery_level) THEN (SELECT m FROM med)
-            ELSE battery_level END AS battery_level,
+SELECT {k}sensor_id, timestamp, reading_type, value,
+       CASE WHEN battery_level IS NULL OR isnan(battery_level) THEN med.m ELSE battery_level END AS battery_level,
        firmware, rssi_dbm
-FROM distinct_rows
+FROM distinct_rows {join_med}
 """
-
-COMPLETE_ROWS_SQL = f"""
-SELECT * FROM ({BATTERY_FILLED_SQL})
+    complete = f"""
+SELECT * FROM ({filled})
 WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL AND reading_type IS NOT NULL
   AND value IS NOT NULL AND NOT isnan(value)
 """
-
-TYPE_MOMENTS_SQL = f"""
-SELECT reading_type, count(*) AS row_count, avg(value) AS mean_value, stddev_samp(value) AS std_value
-FROM ({COMPLETE_ROWS_SQL})
-GROUP BY reading_type
+    moments = f"""
+SELECT {k}reading_type, count(*) AS row_count, avg(value) AS mean_value, stddev_samp(value) AS std_value
+FROM ({complete})
+GROUP BY {k}reading_type
+"""
+    clean = f"""
+WITH complete AS ({complete}), moments AS ({moments})
+SELECT {k}c.sensor_id, c.timestamp, c.reading_type,
+       CASE WHEN m.std_value > 0 AND abs(c.value - m.mean_value) / m.std_value > 3
+            THEN CASE WHEN c.value > m.mean_value THEN m.mean_value + 3 * m.std_value
+                      ELSE m.mean_value - 3 * m.std_value END
+            ELSE c.value END AS value,
+       c.battery_level, c.firmware, c.rssi_dbm
+FROM complete c JOIN moments m USING ({k}reading_type)
 """
+    return {"distinct": distinct, "filled": filled, "complete": complete, "moments": moments, "clean": clean}
+
+
+_ONE_BATCH = cleaning_sql()
+DISTINCT_READINGS_SQL = _ONE_BATCH["distinct"]
+BATTERY_FILLED_SQL = _ONE_BATCH["filled"]
+COMPLETE_ROWS_SQL = _ONE_BATCH["complete"]
+TYPE_MOMENTS_SQL = _ONE_BATCH["moments"]
+CLEAN_READINGS_SQL = _ONE_BATCH["clean"]
 
 OUTLIER_SCORES_SQL = f"""
 WITH complete AS ({COMPLETE_ROWS_SQL}), moments AS ({TYPE_MOMENTS_SQL})
@@ -48,17 +69,6 @@ SELECT c.sensor_id, c.timestamp, c.reading_type, c.value, c.battery_level, c.fir
 FROM complete c JOIN moments m USING (reading_type)
 """
 
-CLEAN_READINGS_SQL = f"""
-WITH complete AS ({COMPLETE_ROWS_SQL}), moments AS ({TYPE_MOMENTS_SQL})
-SELECT c.sensor_id, c.timestamp, c.reading_type,
-       CASE WHEN m.std_value > 0 AND abs(c.value - m.mean_value) / m.std_value > 3
-            THEN CASE WHEN c.value > m.mean_value THEN m.mean_value + 3 * m.std_value
-                      ELSE m.mean_value - 3 * m.std_value END
-            ELSE c.value END AS value,
-       c.battery_level, c.firmware, c.rssi_dbm
-FROM complete c JOIN moments m USING (reading_type)
-"""
-
 CAP_OUTLIERS_SYMMETRIC_SQL = f"""
 WITH complete AS ({COMPLETE_ROWS_SQL}), moments AS ({TYPE_MOMENTS_SQL})
 SELECT c.sensor_id, c.timestamp, c.reading_type, c.value AS value_before,

@@ -11,13 +11,124 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agriflux.jobs.cleaning import cleaning_sql
 from agriflux.jobs.common import LANDING_DIR, SETTINGS, tables
+from agriflux.jobs.ingest import INGEST_MANIFEST_SQL
+from agriflux.jobs.transform import rolling_sql, transform_sql
 from agriflux.operators import ingest, ledger, rollups
 from agriflux.plans import history, pipeline
 from agriflux.plans.transform import ENRICHED_COLUMNS, daily_rolling
 from agriflux.session import new_run_dir
 from agriflux.sinks.published import publish, read_published
 
+_NEXT_BATCH_SQL = "(SELECT coalesce(max(batch_id), 0) + 1 FROM ingest_ledger)"
+
+# Accepted discovered files with their batch: the ledger's, or the next id for files it lacks.
+_ASSIGNMENT_SQL = f"""
+SELECT m.file_path, coalesce(g.batch_id, {_NEXT_BATCH_SQL}) AS batch_id
+FROM ({INGEST_MANIFEST_SQL}) m LEFT JOIN ingest_ledger g USING (file_path)
+WHERE m.status = 'accepted'
+"""
+
+_HISTORY = transform_sql(cleaning_sql(f"(SELECT a.batch_id, r.* FROM readings r JOIN ({_ASSIGNMENT_SQL}) a "
+                                      f"USING (file_path)) AS batch_rows", "batch_id")["clean"], "batch_id")
+
+_NEW_FILES_SQL = f"""
+SELECT file_path FROM ({INGEST_MANIFEST_SQL})
+WHERE status = 'accepted' AND file_path NOT IN (SELECT file_path FROM ingest_ledger)
+"""
+
+_NEW_BATCH = transform_sql(cleaning_sql(f"(SELECT {_NEXT_BATCH_SQL} AS batch_id, r.* FROM readings r "
+                                        f"WHERE file_path IN ({_NEW_FILES_SQL})) AS batch_rows", "batch_id")["clean"],
+                           "batch_id")
+
+HISTORY_DAILY_ROLLING_SQL = rolling_sql(_HISTORY["rows"])
+
+HISTORY_SENSOR_SUMMARY_SQL = f"""
+SELECT sensor_id, reading_type, avg(value) AS avg_value, stddev_samp(value) AS std_value,
+       min(value) AS min_value, max(value) AS max_value,
+       count(*) FILTER (WHERE anomalous_reading) AS total_anomalies,
+       min(timestamp_dt) AS first_reading, max(timestamp_dt) AS last_reading
+FROM ({_HISTORY["rows"]}) GROUP BY sensor_id, reading_type
+"""
+
+HISTORY_DAILY_SUMMARY_SQL = f"""
+SELECT date, sensor_id, reading_type, avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value,
+       count(*) AS record_count, count(*) FILTER (WHERE anomalous_reading) AS anomaly_count,
+       avg(battery_level) AS avg_battery_level
+FROM ({_HISTORY["rows"]}) GROUP BY date, sensor_id, reading_type
+"""
+
+CURATED_BATCH_WRITE_SQL = f"""
+SELECT batch_id, sensor_id, timestamp, reading_type, value, battery_level, firmware, rssi_dbm, raw_value,
+       anomalous_reading, timestamp_dt, date
+FROM ({_NEW_BATCH["rows"]})
+"""
+
+AFFECTED_PARTITIONS_SQL = f"""
+SELECT DISTINCT date, sensor_id FROM ({_NEW_BATCH["rows"]})
+"""
+
+_UNSEEN_MANIFEST_SQL = f"""
+SELECT * FROM ({INGEST_MANIFEST_SQL}) WHERE file_path NOT IN (SELECT file_path FROM ingest_ledger)
+"""
+
+INCREMENTAL_RUN_SQL = f"""
+WITH m AS ({_UNSEEN_MANIFEST_SQL}),
+c AS (
+  SELECT count(*) AS files_seen, count(*) FILTER (WHERE status = 'accepted') AS files_loaded,
+         count(*) FILTER (WHERE status IN ('unreadable', 'missing_columns')) AS files_failed,
+         count(*) FILTER (WHERE status = 'empty') AS files_empty,
+         CAST(coalesce(sum(row_count) FILTER (WHERE status = 'accepted'), 0) AS BIGINT) AS rows_loaded
+  FROM m
+)
+SELECT {_NEXT_BATCH_SQL} AS batch_id, files_seen, files_loaded, files_failed, files_empty, rows_loaded,
+       (SELECT count(*) FROM ({_NEW_BATCH["rows"]})) AS rows_processed
+FROM c WHERE files_loaded > 0
+"""
+
+_ALL_ACCEPTED = transform_sql(cleaning_sql(
+    f"(SELECT r.* FROM readings r WHERE file_path IN (SELECT file_path FROM ({INGEST_MANIFEST_SQL}) "
+    f"WHERE status = 'accepted')) AS batch_rows")["clean"])
+
+FULL_REBUILD_RUN_SQL = f"""
+WITH m AS ({INGEST_MANIFEST_SQL}),
+c AS (
+  SELECT count(*) AS files_seen, count(*) FILTER (WHERE status = 'accepted') AS files_loaded,
+         count(*) FILTER (WHERE status IN ('unreadable', 'missing_columns')) AS files_failed,
+         count(*) FILTER (WHERE status = 'empty') AS files_empty,
+         CAST(coalesce(sum(row_count) FILTER (WHERE status = 'accepted'), 0) AS BIGINT) AS rows_loaded
+  FROM m
+)
+SELECT {_NEXT_BATCH_SQL} AS batch_id, files_seen, files_loaded, files_failed, files_empty, rows_loaded,
+       (SELECT count(*) FROM ({_ALL_ACCEPTED["rows"]})) AS rows_processed
+FROM c WHERE files_loaded > 0
+"""
+
+_PENDING_SQL = f"""
+SELECT g.file_path, g.batch_id, m.status, m.row_count
+FROM ingest_ledger g LEFT JOIN ({INGEST_MANIFEST_SQL}) m USING (file_path)
+WHERE g.state = 'pending'
+"""
+
+_PENDING_BATCH = transform_sql(cleaning_sql(
+    f"(SELECT p.batch_id, r.* FROM readings r JOIN ({_PENDING_SQL}) p USING (file_path) "
+    f"WHERE p.status = 'accepted') AS batch_rows", "batch_id")["clean"], "batch_id")
+
+RESUME_PENDING_BATCH_SQL = f"""
+WITH c AS (
+  SELECT batch_id, count(*) AS files_seen, count(*) FILTER (WHERE status = 'accepted') AS files_loaded,
+         count(*) FILTER (WHERE status IS NULL OR status IN ('unreadable', 'missing_columns')) AS files_failed,
+         count(*) FILTER (WHERE status = 'empty') AS files_empty,
+         CAST(coalesce(sum(row_count) FILTER (WHERE status = 'accepted'), 0) AS BIGINT) AS rows_loaded
+  FROM ({_PENDING_SQL}) GROUP BY batch_id
+),
+n AS (SELECT batch_id, count(*) AS rows_processed FROM ({_PENDING_BATCH["rows"]}) GROUP BY batch_id)
+SELECT c.batch_id, files_seen, files_loaded, files_failed, files_empty, rows_loaded,
+       coalesce(rows_processed, 0) AS rows_processed
+FROM c LEFT JOIN n USING (batch_id) WHERE files_loaded > 0
+"""
+
 LEDGER_RECONCILE_SQL = """
 WITH j AS (SELECT g.file_path, g.batch_id, g.state, g.processed_at, l.modified_at, l.file_path AS listed
            FROM ingest_ledger g LEFT JOIN landing_files l USING (file_path))

@@ -36,13 +36,51 @@ BAD_TIMESTAMP_ROWS_SQL = f"""
 SELECT * FROM ({CLEAN_READINGS_SQL}) WHERE ({INSTANT_SQL}) IS NULL
 """
 
-LOCALIZE_TIME_SQL = f"""
-WITH p AS (SELECT *, date_trunc('second', ({INSTANT_SQL})) AS ts FROM ({CLEAN_READINGS_SQL}))
-SELECT sensor_id, strftime(ts + {LOCAL_SHIFT_SQL}, '%Y-%m-%dT%H:%M:%S') || '+0530' AS timestamp,
+
+
+def transform_sql(clean_sql: str, key: str = "") -> dict[str, str]:
+    """Localised and fully transformed rows over cleaned rows, as SQL (``key`` is carried along)."""
+    k = f"{key}, " if key else ""
+    lk = f"l.{key}, " if key else ""
+    localize = f"""
+WITH p AS (SELECT *, date_trunc('second', ({INSTANT_SQL})) AS ts FROM ({clean_sql}))
+SELECT {k}sensor_id, strftime(ts + {LOCAL_SHIFT_SQL}, '%Y-%m-%dT%H:%M:%S') || '+0530' AS timestamp,
        reading_type, value, battery_level, firmware, rssi_dbm, ts AS timestamp_dt
 FROM p WHERE ts IS NOT NULL
+"""
+    calibrated = "CASE WHEN c.mult IS NOT NULL THEN l.value * c.mult + c.off ELSE l.value END"
+    rows = f"""
+WITH l AS ({localize})
+SELECT {lk}l.sensor_id, l.timestamp, l.reading_type, {calibrated} AS value,
+       l.battery_level, l.firmware, l.rssi_dbm, l.value AS raw_value,
+       coalesce({calibrated} < g.min_value OR {calibrated} > g.max_value, false) AS anomalous_reading,
+       l.timestamp_dt, CAST(l.timestamp_dt + {LOCAL_SHIFT_SQL} AS DATE) AS date,
+       CAST(year(l.timestamp_dt + {LOCAL_SHIFT_SQL}) AS INTEGER) AS year,
+       CAST(month(l.timestamp_dt + {LOCAL_SHIFT_SQL}) AS INTEGER) AS month,
+       CAST(day(l.timestamp_dt + {LOCAL_SHIFT_SQL}) AS INTEGER) AS day
+FROM l LEFT JOIN calibration_rules c ON l.reading_type = c.reading_type
+       LEFT JOIN range_rules g ON l.reading_type = g.reading_type
+"""
+    return {"localize": localize, "rows": rows}
+
+
+def rolling_sql(rows_sql: str) -> str:
+    """Daily means, counts and rolling means of the last seven observed days over transformed rows."""
+    return f"""
+WITH t AS ({rows_sql}),
+d AS (SELECT sensor_id, reading_type, date, avg(value) AS daily_avg_value, count(*) AS daily_record_count
+      FROM t GROUP BY sensor_id, reading_type, date)
+SELECT sensor_id, reading_type, date, daily_avg_value, daily_record_count,
+       avg(daily_avg_value) OVER (PARTITION BY sensor_id, reading_type ORDER BY date
+                                  ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7day_avg
+FROM d
 """
 
+
+_ONE_BATCH = transform_sql(CLEAN_READINGS_SQL)
+LOCALIZE_TIME_SQL = _ONE_BATCH["localize"]
+TRANSFORMED_ROWS_SQL = _ONE_BATCH["rows"]
+
 CALENDAR_COLUMNS_SQL = f"""
 WITH l AS ({LOCALIZE_TIME_SQL})
 SELECT sensor_id, timestamp_dt, CAST(timestamp_dt + {LOCAL_SHIFT_SQL} AS DATE) AS date,
@@ -65,31 +103,7 @@ SELECT v.file_path, v.sensor_id, v.timestamp, v.reading_type, v.value,
 FROM ({CALIBRATE_VALUES_SQL}) v LEFT JOIN range_rules g ON v.reading_type = g.reading_type
 """
 
-TRANSFORMED_ROWS_SQL = f"""
-WITH l AS ({LOCALIZE_TIME_SQL})
-SELECT l.sensor_id, l.timestamp, l.reading_type,
-       CASE WHEN c.mult IS NOT NULL THEN l.value * c.mult + c.off ELSE l.value END AS value,
-       l.battery_level, l.firmware, l.rssi_dbm, l.value AS raw_value,
-       coalesce(CASE WHEN c.mult IS NOT NULL THEN l.value * c.mult + c.off ELSE l.value END < g.min_value
-             OR CASE WHEN c.mult IS NOT NULL THEN l.value * c.mult + c.off ELSE l.value END > g.max_value,
-                false) AS anomalous_reading,
-       l.timestamp_dt, CAST(l.timestamp_dt + {LOCAL_SHIFT_SQL} AS DATE) AS date,
-       CAST(year(l.timestamp_dt + {LOCAL_SHIFT_SQL}) AS INTEGER) AS year,
-       CAST(month(l.timestamp_dt + {LOCAL_SHIFT_SQL}) AS INTEGER) AS month,
-       CAST(day(l.timestamp_dt + {LOCAL_SHIFT_SQL}) AS INTEGER) AS day
-FROM l LEFT JOIN calibration_rules c ON l.reading_type = c.reading_type
-       LEFT JOIN range_rules g ON l.reading_type = g.reading_type
-"""
-
-ROLLING_7DAY_MEANS_SQL = f"""
-WITH t AS ({TRANSFORMED_ROWS_SQL}),
-d AS (SELECT sensor_id, reading_type, date, avg(value) AS daily_avg_value, count(*) AS daily_record_count
-      FROM t GROUP BY sensor_id, reading_type, date)
-SELECT sensor_id, reading_type, date, daily_avg_value, daily_record_count,
-       avg(daily_avg_value) OVER (PARTITION BY sensor_id, reading_type ORDER BY date
-                                  ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7day_avg
-FROM d
-"""
+ROLLING_7DAY_MEANS_SQL = rolling_sql(TRANSFORMED_ROWS_SQL)
 
 DAILY_MEANS_SQL = f"""
 SELECT sensor_id, reading_type, date, daily_avg_value, daily_record_count FROM ({ROLLING_7DAY_MEANS_SQL})

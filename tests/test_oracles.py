@@ -51,6 +51,17 @@ CASES = [
     (publish.publish_partitioned_readings, publish.PUBLISH_PARTITIONED_READINGS_SQL),
     (publish.published_week_read, publish.PUBLISHED_WEEK_READ_SQL),
     (runs.ledger_reconcile, runs.LEDGER_RECONCILE_SQL),
+    (runs.history_daily_rolling, runs.HISTORY_DAILY_ROLLING_SQL),
+    (runs.history_sensor_summary, runs.HISTORY_SENSOR_SUMMARY_SQL),
+    (runs.history_daily_summary, runs.HISTORY_DAILY_SUMMARY_SQL),
+    (runs.curated_batch_write, runs.CURATED_BATCH_WRITE_SQL),
+    (runs.affected_partitions, runs.AFFECTED_PARTITIONS_SQL),
+]
+
+RUNS = [
+    (runs.incremental_run, runs.INCREMENTAL_RUN_SQL),
+    (runs.full_rebuild_run, runs.FULL_REBUILD_RUN_SQL),
+    (runs.resume_pending_batch, runs.RESUME_PENDING_BATCH_SQL),
 ]
 
 
@@ -61,6 +72,12 @@ def test_job_matches_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, folder), sql, folder, job.__name__)
 
 
+@pytest.mark.parametrize("job,sql", RUNS, ids=[c[0].__name__ for c in RUNS])
+def test_run_reports_match_sql(spark, job, sql):
+    folder = tables_dir("sf0.001")
+    assert_matches_sql(job(spark, folder), sql, folder, job.__name__)
+
+
 def test_range_issue_bounds(spark):
     folder = tables_dir("sf0.001")
     df = quality.range_issues(spark, folder).select("reading_type", "bound", "actual", "expected")
