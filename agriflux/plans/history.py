@@ -106,7 +106,11 @@ def rewrite_rows(history: DataFrame, partitions: DataFrame, settings: Settings =
         .select(*ENRICHED_COLUMNS)
 
 
-def write_summaries(history_enriched: DataFrame, daily_path: str, sensor_path: str) -> None:
-    """Replace the daily and sensor summary tables, computed over the whole history."""
-    overwrite_table(daily_summary(history_enriched), daily_path)
-    overwrite_table(sensor_summary(history_enriched), sensor_path)
+def write_summaries(history: DataFrame, daily_path: str, sensor_path: str) -> None:
+    """Replace the daily and sensor summary tables, computed over the whole curated history.
+
+    Both are aggregates with map-side partial results over the curated rows (a few large files
+    per batch), not over the many small published partitions.
+    """
+    overwrite_table(daily_summary(history), daily_path)
+    overwrite_table(sensor_summary(history), sensor_path)

@@ -44,7 +44,7 @@ from agriflux.plans.history import (
 from agriflux.plans.transform import rows_from_cleaned
 from agriflux.session import use_utc
 from agriflux.settings import DATA_COLUMNS, Settings
-from agriflux.sinks.published import publish, read_published
+from agriflux.sinks.published import publish
 from agriflux.sinks.tables import overwrite_partitions, write_metric_csv
 
 RUN_SCHEMA = ("batch_id bigint, files_seen bigint, files_loaded bigint, files_failed bigint, "
@@ -209,7 +209,7 @@ def process_rows(spark: SparkSession, layout: Layout, batch_id: int, batch: Data
         parts = partitions_to_rewrite(history, touched_partitions(mine), settings, settings.broadcast_rows)
         publish(rewrite_rows(history, parts, settings, settings.broadcast_rows), layout.published,
                 settings.partition_columns, clustered=True)
-    write_summaries(read_published(spark, layout.published), layout.daily_summary, layout.sensor_summary)
+    write_summaries(history, layout.daily_summary, layout.sensor_summary)
     write_metric_csv(quality_metrics(mine), layout.report(batch_id))
     return mine.count()
 
