@@ -172,8 +172,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full quality report of the batch as one row of sections; the metric CSV is written too."""
     t = tables(spark, tables_dir)
     out = new_run_dir(spark, "quality_report")
-    return report.quality_report(t.readings, t.calibration_rules, t.range_rules, SETTINGS,
-                                 listing=t.listing, landing_dir=None, out_dir=out)
+    return report.quality_report(t.readings, t.calibration_rules, t.range_rules, SETTINGS, out_dir=out)
 
 
 def data_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

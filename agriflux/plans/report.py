@@ -72,7 +72,7 @@ def batch_type_issues(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def quality_report(raw: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame,
-                   settings: Settings = Settings(), out_dir: str | None = None, **_ignored) -> DataFrame:
+                   settings: Settings = Settings(), out_dir: str | None = None) -> DataFrame:
     """Run time, totals, type issues, range issues, gaps and profile of a batch, as report rows.
 
     With ``out_dir`` the transformed rows are written there once and every section reads that
