@@ -48,6 +48,7 @@ CASES = [
     (quality.sensor_coverage, quality.SENSOR_COVERAGE_SQL),
     (quality.dataset_totals, quality.DATASET_TOTALS_SQL),
     (quality.quality_metrics, quality.QUALITY_METRICS_SQL),
+    (publish.clean_audit, publish.CLEAN_AUDIT_SQL),
     (publish.publish_partitioned_readings, publish.PUBLISH_PARTITIONED_READINGS_SQL),
     (publish.published_week_read, publish.PUBLISHED_WEEK_READ_SQL),
     (runs.ledger_reconcile, runs.LEDGER_RECONCILE_SQL),
