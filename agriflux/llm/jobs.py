@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriflux.llm import packing, sharding, token_files
+from agriflux.llm import (
+    decontamination,
+    fertility,
+    main_text,
+    packing,
+    quality_classifier,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from agriflux.session import new_run_dir
 from agriflux.sources.tables import table_path
 
@@ -29,6 +39,50 @@ def fold(folds: int, key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts, comments and markup."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", main_text.extracted(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score; labels of a quarter of the documents are never learned from."""
+    docs, held_out = read_table(spark, folder, "documents"), fold(4) == 2
+    model = quality_classifier.train(docs, read_table(spark, folder, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         quality_classifier.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; labels of a fifth of the documents are never learned from."""
+    docs, held_out = read_table(spark, folder, "documents"), fold(5) == 0
+    model = toxicity.train(docs, read_table(spark, folder, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, folder, "documents"), width=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Base counts, tokenizer measures and verdict of the quality rules for every document."""
+    judged = fertility.quality_verdict(F.col("text"), F.col("lang"), vocabulary("piece_bpe_32k.model"))
+    return (read_table(spark, folder, "documents").select("doc_id", judged.alias("rules"))
+            .select("doc_id", "rules.n_words", "rules.word_chars", "rules.n_symbols", "rules.n_dup_lines",
+                    "rules.n_repeat_words", "rules.base_failed", "rules.kept", "rules.chars_per_token",
+                    "rules.byte_share", "rules.token_entropy"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with up to one edit in ten characters."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 24 training shards of equal row counts, each with the corpus's
     mixture of sources.

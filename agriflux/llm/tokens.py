@@ -44,7 +44,7 @@ class IdEncoder:
     the first ``keep`` distinct pieces stay in memory; later ones are encoded once per call.
     """
 
-    def __init__(self, vocabulary: str, keep: int = 400_000):
+    def __init__(self, vocabulary: str, keep: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.keep = keep
