@@ -17,61 +17,88 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def closest(pattern: str, text: str) -> int:
-    """Least edit distance between ``pattern`` and any substring of ``text`` (Myers' bit vectors)."""
-    places: dict[str, int] = {}
-    for at, char in enumerate(pattern):
-        places[char] = places.get(char, 0) | 1 << at
-    full, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    up, down, score = full, 0, len(pattern)
-    best = score
-    for char in text:
-        match = places.get(char, 0)
-        vertical = match | down
-        horizontal = (((match & up) + up) ^ up) | match
-        plus, minus = down | full & ~(horizontal | up), up & horizontal
-        if plus & last:
-            score += 1
-        elif minus & last:
-            score -= 1
-            best = min(best, score)
-        plus, minus = plus << 1, minus << 1
-        up, down = (minus | ~(vertical | plus)) & full, plus & vertical & full
-    return best
+class Pattern:
+    """A text to look for with edits, by Myers' bit vectors."""
+
+    def __init__(self, text: str):
+        self.length = len(text)
+        self.places: dict[str, int] = {}
+        for at, char in enumerate(text):
+            self.places[char] = self.places.get(char, 0) | 1 << at
+
+    def closest(self, text: str) -> int:
+        """Least edit distance between the pattern and any substring of ``text``."""
+        full, last, places = (1 << self.length) - 1, 1 << self.length - 1, self.places
+        up, down, score = full, 0, self.length
+        best = score
+        for char in text:
+            match = places.get(char, 0)
+            vertical = match | down
+            horizontal = (((match & up) + up) ^ up) | match
+            plus, minus = down | full & ~(horizontal | up), up & horizontal
+            if plus & last:
+                score += 1
+            elif minus & last:
+                score -= 1
+                if score < best:
+                    best = score
+            plus, minus = plus << 1, minus << 1
+            up, down = (minus | ~(vertical | plus)) & full, plus & vertical & full
+        return best
 
 
 class PassageFinder:
     """Finds items whose whole text occurs with at most ``error_rate`` edits per character.
 
     Pigeonhole: an item with a budget of ``k`` edits is cut into ``k + 1`` pieces, of which one at
-    least must occur unchanged. An automaton finds all piece hits in one pass over a text, and the
-    stretch around each is verified.
+    least must occur unchanged. An automaton finds all piece hits in one pass over a text. The same
+    argument holds for groups of pieces: of the two halves of a group with fewer edits than pieces,
+    one has fewer edits than pieces itself. So a hit is verified in growing groups around it, and
+    chance hits end at the first, before the whole item is compared.
     """
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item, pattern, int(len(pattern) * error_rate)) for item, pattern in items]
-        hits: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, pattern, budget) in enumerate(self.items):
-            cuts = [len(pattern) * cut // (budget + 1) for cut in range(budget + 2)]
-            for start, end in zip(cuts, cuts[1:]):
-                hits.setdefault(pattern[start:end], []).append((number, end))
+        self.items = [(item, text, Pattern(text), int(len(text) * error_rate)) for item, text in items]
+        hits: dict[str, list[tuple]] = {}
+        for number, (_, text, _, budget) in enumerate(self.items):
+            cuts = [len(text) * cut // (budget + 1) for cut in range(budget + 2)]
+            self._halve(hits, number, text, cuts, 0, budget + 1, ())
         self.pieces = ahocorasick.Automaton()
         for piece, where in hits.items():
             self.pieces.add_word(piece, where)
         self.pieces.make_automaton()
 
+    def _halve(self, hits: dict, number: int, text: str, cuts: list[int], low: int, high: int, groups: tuple) -> None:
+        start, end = cuts[low], cuts[high]
+        if high - low == 1:
+            hits.setdefault(text[start:end], []).append((number, end, groups))
+            return
+        if high - low < len(cuts) - 1:
+            groups = ((start, end, high - low - 1, Pattern(text[start:end])), *groups)
+        middle = (low + high) // 2
+        self._halve(hits, number, text, cuts, low, middle, groups)
+        self._halve(hits, number, text, cuts, middle, high, groups)
+
     def find(self, text: str) -> list[tuple[int, int]]:
         """``(item_id, least distance)`` of every item in the text."""
         text = plain(text)
+        exact: set[int] = set()
         starts: dict[int, set[int]] = {}
         for end, where in self.pieces.iter(text):
-            for number, piece_end in where:
-                starts.setdefault(number, set()).add(end + 1 - piece_end)
-        found = []
-        for number, begins in starts.items():
-            item, pattern, budget = self.items[number]
-            distance = min(closest(pattern, text[max(0, first - budget):last + len(pattern) + budget])
-                           for first, last in runs(sorted(begins), budget))
+            for number, piece_end, groups in where:
+                start = end + 1 - piece_end
+                if number in exact:
+                    continue
+                if start >= 0 and text.startswith(self.items[number][1], start):
+                    exact.add(number)
+                elif all(group.closest(text[max(0, start + low - most):max(0, start + high + most)]) <= most
+                         for low, high, most, group in groups):
+                    starts.setdefault(number, set()).add(start)
+        found = [(self.items[number][0], 0) for number in exact]
+        for number in starts.keys() - exact:
+            item, _, pattern, budget = self.items[number]
+            distance = min(pattern.closest(text[max(0, first - budget):max(0, last + pattern.length + budget)])
+                           for first, last in runs(sorted(starts[number]), budget))
             if distance <= budget:
                 found.append((item, distance))
         return found

@@ -15,6 +15,7 @@ from agriflux.llm import (
     decontamination,
     fertility,
     main_text,
+    ngram_scoring,
     packing,
     quality_classifier,
     sharding,
@@ -83,6 +84,14 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a bigram model of the corpus, beside a smoothed unigram
+    one; a seventh of the documents is never learned from."""
+    docs, held_out = read_table(spark, folder, "documents"), fold(7) == 2
+    scores = ngram_scoring.score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 24 training shards of equal row counts, each with the corpus's
     mixture of sources.

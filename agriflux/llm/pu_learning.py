@@ -68,7 +68,8 @@ def training_sample(df: DataFrame, labels: DataFrame, label: str, trusted: Colum
     ones, all_ = known.agg(F.coalesce(F.sum("_label"), F.lit(0)), F.count("*")).first()
     prior = min(max((ones + 0.5) / (all_ + 1), 0.01), 0.99)
     texts = df.filter(trusted).select(key, text)
-    positive = texts.join(hashed_sample(known.filter("_label = 1").select(key), key, rows), key, "left_semi")
+    chosen = hashed_sample(known.filter("_label = 1").select(key), key, rows)
+    positive = texts.join(F.broadcast(chosen), key, "left_semi")  # keys of about ``rows`` rows at most
     either = (positive.select(F.lit(True).alias("positive"), text)
               .union(hashed_sample(texts, key, rows).select(F.lit(False), text)))
     return either, prior

@@ -94,8 +94,8 @@ def keep_one(df: DataFrame, width: int = 3, key: str = "doc_id", text: str = "te
     cannot be told apart and all stay. Columns and kept rows are unchanged.
     """
     groups = near_duplicates(df, width, key, text)
-    kept = groups.filter(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count("*").alias("_rows"))
-    rows = df.join(kept, key)
-    once = rows.filter("_rows = 1").select(df.columns)
-    repeated = rows.filter("_rows > 1").select(df.columns).dropDuplicates([key])
-    return once.union(repeated).union(df.filter(F.col(key).isNull()))
+    roles = materialize(groups.filter(F.col(key).isNotNull()).groupBy(key)
+                        .agg(F.bool_or(F.col(key) == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+                        .filter("not stays or rows > 1"))
+    repeated = df.join(roles.filter("stays"), key, "left_semi").dropDuplicates([key])
+    return df.join(roles, key, "left_anti").select(df.columns).union(repeated.select(df.columns))
