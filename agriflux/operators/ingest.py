@@ -43,6 +43,11 @@ def _missing_required(footer: Column) -> Column:
     return F.array_sort(F.array_except(required, footer))
 
 
+def with_required_columns(listing: DataFrame) -> DataFrame:
+    """Files whose footer is readable and has every required column."""
+    return listing.filter(F.size(_missing_required(F.col("footer_columns"))) == 0)
+
+
 def _type_mismatches(columns: Column, types: Column) -> Column:
     def wrong(name: Column, kind: Column) -> Column:
         cond = F.lit(False)

@@ -9,10 +9,12 @@ Layout of a job folder (``root``):
 * ``quarantine/files/batch_id=N``  failed files with reasons (retried by the next run)
 * ``quarantine/rows/batch_id=N``   cleaned rows whose timestamp does not parse
 * ``reports/batch_id=N``           the batch's metric CSV
+* ``rebuilds``                     when full rebuilds started and finished
 
 Every write replaces only the partitions of its own batch, and the ledger is written last,
 so a run that stops part-way is simply run again: the same files form the same batch id,
-which overwrites rather than adds, and nothing is lost or doubled. Each stage reads the
+which overwrites rather than adds, and nothing is lost or doubled. A full rebuild replaces
+history before it is done, so one that stopped is finished first by whatever run comes next. Each stage reads the
 curated copy written before it, which cuts the lineage; a lost executor recomputes from
 files, not from the start of the run.
 """
@@ -87,6 +89,10 @@ class Layout:
     def bad_rows(self) -> str:
         return f"{self.root}/quarantine/rows"
 
+    @property
+    def rebuilds(self) -> str:
+        return f"{self.root}/rebuilds"
+
     def report(self, batch_id: int) -> str:
         return f"{self.root}/reports/batch_id={batch_id}"
 
@@ -109,6 +115,15 @@ def current_ledger(spark: SparkSession, layout: Layout, start: DataFrame | None
         .select("file_path", "batch_id", "state", "processed_at")
 
 
+def _note_rebuild(spark: SparkSession, layout: Layout, change: int) -> None:
+    """Note the start (1) or the end (-1) of a full rebuild."""
+    spark.createDataFrame([(change,)], "change int").write.mode("append").parquet(layout.rebuilds)
+
+
+def _rebuild_unfinished(spark: SparkSession, layout: Layout) -> bool:
+    return _exists(spark, layout.rebuilds) and spark.read.parquet(layout.rebuilds).agg(F.sum("change")).first()[0] > 0
+
+
 def _counters(files: DataFrame) -> dict:
     st = F.col("status")
     row = files.agg(
@@ -139,9 +154,13 @@ def run_batch(spark: SparkSession, readings: DataFrame, listing: DataFrame, star
     output from all accepted files as one new batch and rewrites the ledger; ``resume``
     finishes the ledger's pending batch from its recorded files. ``commit=False`` does all
     writes but leaves the ledger unchanged (a dry run; running again repeats the same batch).
+    A pending batch without any loadable file is reported with zeros and committed; a rebuild
+    without one is reported and changes nothing.
     """
     use_utc(spark)
     layout = Layout(root)
+    unfinished = _rebuild_unfinished(spark, layout)
+    mode = FULL if unfinished else mode
     run_start = run_start or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger = current_ledger(spark, layout, start_ledger)
     manifest = ingest.file_manifest(ingest.discover_files(listing, landing_dir), readings).persist()
@@ -162,12 +181,18 @@ def run_batch(spark: SparkSession, readings: DataFrame, listing: DataFrame, star
     results = []
     for batch_id, files in plans:
         stats = _counters(files)
-        if stats["files_loaded"] == 0:
+        if stats["files_loaded"] == 0 and mode == INCREMENTAL:
             continue
-        rows = _process(spark, layout, batch_id, files, readings, calibration_rules, range_rules,
-                        settings, replace_all=(mode == FULL))
-        if commit:
+        rows = 0
+        if stats["files_loaded"]:
+            if mode == FULL and not unfinished:
+                _note_rebuild(spark, layout, 1)
+            rows = _process(spark, layout, batch_id, files, readings, calibration_rules, range_rules,
+                            settings, replace_all=(mode == FULL))
+        if commit and (rows or mode != FULL):
             _commit(spark, layout, ledger, batch_id, files, mode, run_start)
+            if mode == FULL:
+                _note_rebuild(spark, layout, -1)
         results.append((batch_id, stats["files_seen"], stats["files_loaded"], stats["files_failed"],
                         stats["files_empty"], int(stats["rows_loaded"]), rows))
     manifest.unpersist()
@@ -198,15 +223,25 @@ def process_rows(spark: SparkSession, layout: Layout, batch_id: int, batch: Data
     cleaned = clean_readings(batch, settings, by=("batch_id",), keep_instant=True)
     overwrite_partitions(bad_timestamp_rows(cleaned).select("batch_id", *DATA_COLUMNS), layout.bad_rows, "batch_id")
     curated = rows_from_cleaned(cleaned, calibration_rules, range_rules, settings, by=("batch_id",))
+    earlier = None
+    if not replace_all and _exists(spark, layout.curated):
+        earlier = touched_partitions(read_curated(spark, layout.curated).filter(F.col("batch_id") == tag)).checkpoint()
     write_curated(curated.select(*CURATED_COLUMNS), layout.curated, replace_all=replace_all)
 
     history = read_curated(spark, layout.curated)
     mine = history.filter(F.col("batch_id") == tag)
+    touched = touched_partitions(mine)
+    if earlier is not None and earlier.limit(1).count():
+        # an earlier attempt at this batch may have published days that now have no rows at all;
+        # only a full rewrite removes those
+        left = touched_partitions(history.join(earlier, ["date", "sensor_id"], "left_semi"))
+        replace_all = earlier.join(left, ["date", "sensor_id"], "left_anti").limit(1).count() > 0
+        touched = touched.union(earlier).distinct()
     if replace_all:
         publish(publishable(history, settings), layout.published, settings.partition_columns,
                 replace_all=True, clustered=True)
     else:
-        parts = partitions_to_rewrite(history, touched_partitions(mine), settings, settings.broadcast_rows)
+        parts = partitions_to_rewrite(history, touched, settings, settings.broadcast_rows)
         publish(rewrite_rows(history, parts, settings, settings.broadcast_rows), layout.published,
                 settings.partition_columns, clustered=True)
     write_summaries(history, layout.daily_summary, layout.sensor_summary)

@@ -17,7 +17,8 @@ EXPECTED_FOOTER_TYPES = {
 }
 
 # Footer types that count as numeric for the value and battery checks.
-NUMERIC_FOOTER_TYPES = ("double", "float", "int64", "int32", "int16", "int8")
+NUMERIC_FOOTER_TYPES = ("double", "float", "halffloat", "int64", "int32", "int16", "int8",
+                         "uint64", "uint32", "uint16", "uint8")
 
 # Optional columns some gateways add; they take part in deduplication and reach the output.
 EXTRA_COLUMNS = ("firmware", "rssi_dbm")

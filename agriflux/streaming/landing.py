@@ -1,8 +1,9 @@
 """Streams of landing files.
 
-A file source hands each new file to exactly one micro-batch, so per-file results do not
-depend on how files are grouped into micro-batches or on their arrival order. Each
-micro-batch runs the ordinary batch operators inside ``foreachBatch`` and writes its output
+The stream carries files, not rows: each new file goes to exactly one micro-batch, which reads
+the footers and rows of its own files with the ordinary readers. So files that arrive late or
+differ in their column types are treated as in a scheduled run. Each micro-batch runs the
+ordinary batch operators inside ``foreachBatch`` and writes its output
 under its own epoch, replacing it on a replay; the checkpoint makes a restarted stream skip
 files it has already processed. ``trigger(availableNow=True)`` processes what is there, then
 stops.
@@ -11,6 +12,7 @@ stops.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,44 +21,49 @@ from pyspark.sql.streaming import StreamingQuery
 from agriflux.operators import ingest
 from agriflux.operators.ledger import COMMITTED, ledger_rows
 from agriflux.plans import pipeline
-from agriflux.settings import DATA_COLUMNS, Settings
-from agriflux.sources.landing import metadata_path
+from agriflux.settings import Settings
+from agriflux.sources.landing import read_landing_rows, with_footers
 from agriflux.sinks.tables import overwrite_partitions
 
-FILE_ROW_SCHEMA = ("sensor_id string, timestamp string, reading_type string, value double, "
-                   "battery_level double, firmware string, rssi_dbm double")
+# Finds the listing rows and the readings of a micro-batch's files.
+Loader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+ENTRY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of Parquet files as they arrive directly in ``landing_dir``, with ``file_path``."""
-    reader = spark.readStream.schema(FILE_ROW_SCHEMA).option("pathGlobFilter", "*.parquet")
+    """Parquet files as they arrive directly in ``landing_dir``; their contents are not read here."""
+    reader = spark.readStream.format("binaryFile").schema(ENTRY_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landing_dir)
-    return rows.select(metadata_path().alias("file_path"), *DATA_COLUMNS)
+    return reader.load(landing_dir).select("path", "modificationTime", "length")
+
+
+def load_arrivals(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Footers of the arrived files, and the rows of those with all required columns."""
+    listing = with_footers(files).persist()
+    complete = ingest.with_required_columns(listing)
+    return listing, read_landing_rows(files.sparkSession, complete)
 
 
-def _accepted_rows(batch: DataFrame, listing: DataFrame) -> DataFrame:
+def _accepted_rows(files: DataFrame, load: Loader) -> DataFrame:
     """Rows of the micro-batch's files that pass the schema gate of their footers."""
-    files = batch.select("file_path").distinct()
-    footers = listing.join(files, "file_path", "left_semi")
-    manifest = ingest.file_manifest(footers, batch)
-    return ingest.load_batch(batch, manifest)
+    listing, rows = load(files)
+    return ingest.load_batch(rows, ingest.file_manifest(listing, rows))
 
 
-def file_summary_stream(rows: DataFrame, listing: DataFrame, sink_path: str, checkpoint_path: str,
+def file_summary_stream(files: DataFrame, sink_path: str, checkpoint_path: str, load: Loader = load_arrivals,
                         available_now: bool = True) -> StreamingQuery:
     """Per accepted file: rows, distinct sensors and types, least and greatest timestamp text.
 
-    ``rows`` is a stream of ``file_path`` plus the data columns; ``listing`` gives each file's
-    footer columns (the ``landing_files`` shape). Results go to ``sink_path``, one partition
-    per micro-batch.
+    ``files`` is a stream of files (see ``landing_stream``) and ``load`` reads those of a
+    micro-batch. Results go to ``sink_path``, one partition per micro-batch.
     """
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        summary = ingest.summarize_files(_accepted_rows(batch, listing))
+        summary = ingest.summarize_files(_accepted_rows(batch, load))
         overwrite_partitions(summary.withColumn("epoch", F.lit(epoch).cast("bigint")), sink_path, "epoch")
 
-    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -68,9 +75,9 @@ def read_file_summaries(spark: SparkSession, sink_path: str) -> DataFrame:
             .parquet(sink_path).drop("epoch"))
 
 
-def publishing_stream(rows: DataFrame, listing: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame,
-                      root: str, checkpoint_path: str, first_batch_id: int, settings: Settings = Settings(),
-                      available_now: bool = True) -> StreamingQuery:
+def publishing_stream(files: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame, root: str,
+                      checkpoint_path: str, first_batch_id: int, settings: Settings = Settings(),
+                      load: Loader = load_arrivals, available_now: bool = True) -> StreamingQuery:
     """Clean, enrich and publish each micro-batch of newly arrived files as its own batch.
 
     Micro-batch ``epoch`` becomes batch ``first_batch_id + epoch`` in the job folder ``root``
@@ -83,17 +90,17 @@ def publishing_stream(rows: DataFrame, listing: DataFrame, calibration_rules: Da
     def each_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         batch_id = first_batch_id + epoch
-        accepted = _accepted_rows(batch, listing)
+        accepted = _accepted_rows(batch, load)
         if accepted.limit(1).count() == 0:
             return
         accepted = accepted.persist()
         pipeline.process_rows(spark, layout, batch_id, accepted.drop("file_path"), calibration_rules,
                               range_rules, settings)
-        files = accepted.select("file_path").distinct()
+        loaded = accepted.select("file_path").distinct()
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        overwrite_partitions(ledger_rows(files, batch_id, COMMITTED, stamp), layout.ledger, "batch_id")
+        overwrite_partitions(ledger_rows(loaded, batch_id, COMMITTED, stamp), layout.ledger, "batch_id")
         accepted.unpersist()
 
-    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

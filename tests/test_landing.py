@@ -64,3 +64,31 @@ def test_rows_keep_ids_and_types(spark, landing):
     assert typed.value == 7.0 and typed.firmware == "1.0"
     assert typed.timestamp == "2023-11-14 22:13:20.123456789"
     assert rows[("nobattery.parquet", "007")].battery_level is None
+
+
+def test_missing_folder_has_no_entries(spark, scratch_dir):
+    assert list_landing(spark, os.path.join(scratch_dir, "nowhere")).count() == 0
+
+
+def test_stream_takes_late_files_of_every_column_type(spark, scratch_dir):
+    from agriflux.streaming.landing import file_summary_stream, landing_stream, read_file_summaries
+    folder = os.path.join(scratch_dir, "raw")
+    os.makedirs(folder)
+
+    def upload(name, times, values):
+        pq.write_table(pa.table({"sensor_id": ["A"], "timestamp": times, "reading_type": ["t"], "value": values,
+                                 "battery_level": [1.0]}), os.path.join(folder, name))
+
+    def follow():
+        file_summary_stream(landing_stream(spark, folder), os.path.join(scratch_dir, "out"),
+                            os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+        return {os.path.basename(r.file_path): r.earliest_timestamp
+                for r in read_file_summaries(spark, os.path.join(scratch_dir, "out")).collect()}
+
+    upload("text.parquet", ["2024-01-01 00:00:00"], [1.0])
+    assert set(follow()) == {"text.parquet"}
+    upload("whole numbers.parquet", ["2024-01-02 00:00:00"], pa.array([2], pa.int64()))
+    upload("nanos.parquet", pa.array([1751551509999999999], pa.timestamp("ns")), [1.0])
+    upload("micros.parquet", pa.array([1751551509999999], pa.timestamp("us")), [1.0])
+    assert follow() == {"text.parquet": "2024-01-01 00:00:00", "whole numbers.parquet": "2024-01-02 00:00:00",
+                        "nanos.parquet": "2025-07-03 14:05:09.999999999", "micros.parquet": "2025-07-03 14:05:09.999999"}
