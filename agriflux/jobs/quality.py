@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agriflux.jobs.common import SETTINGS, tables
-from agriflux.jobs.transform import ENRICHED_READINGS_SQL, TRANSFORMED_ROWS_SQL, transformed_rows
+from agriflux.jobs.transform import (
+    ENRICHED_READINGS_SQL,
+    INSTANT_SQL,
+    LOCALIZE_TIME_SQL,
+    TRANSFORMED_ROWS_SQL,
+    localize_time,
+    transformed_rows,
+)
 from agriflux.operators import quality, rollups
 from agriflux.plans import report
 from agriflux.session import new_run_dir
+from agriflux.sources.tables import table_path
+from agriflux.streaming.gaps import gap_alert_stream, read_gaps
 
 # Start of the local (+05:30) clock hour of ``timestamp_dt``, as a UTC instant.
 _HOUR_START_SQL = ("(date_trunc('hour', timestamp_dt + INTERVAL '5 hours 30 minutes') "
@@ -79,6 +88,28 @@ SELECT sensor_id,
 FROM ({TRANSFORMED_ROWS_SQL}) GROUP BY sensor_id
 """
 
+SENSOR_DAY_COVERAGE_SQL = f"""
+WITH l AS (SELECT sensor_id, timestamp_dt + INTERVAL '5 hours 30 minutes' AS t FROM ({LOCALIZE_TIME_SQL})),
+d AS (SELECT sensor_id, CAST(t AS DATE) AS date, list_sort(list(DISTINCT hour(t))) AS hours FROM l GROUP BY ALL),
+s AS (SELECT sensor_id, min(date) AS a, max(date) AS b FROM d GROUP BY sensor_id),
+g AS (SELECT sensor_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS date FROM s)
+SELECT sensor_id, date, coalesce(len(hours), 0) AS hours_with_readings, coalesce(hours, []) AS hours
+FROM g LEFT JOIN d USING (sensor_id, date)
+"""
+
+# Gaps before each series' newest hour, over complete rows with a timestamp that parses.
+NEWEST_GAPS_SQL = f"""
+WITH p AS (SELECT sensor_id, reading_type, ({INSTANT_SQL}) AS timestamp_dt FROM readings
+           WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL AND reading_type IS NOT NULL
+             AND value IS NOT NULL AND NOT isnan(value)),
+h AS (SELECT DISTINCT sensor_id, reading_type, {_HOUR_START_SQL} AS hour FROM p WHERE timestamp_dt IS NOT NULL),
+n AS (SELECT *, lag(hour) OVER s AS previous, lead(hour) OVER s IS NULL AS newest FROM h
+      WINDOW s AS (PARTITION BY sensor_id, reading_type ORDER BY hour))
+SELECT sensor_id, reading_type, hour AS newest_hour, previous AS previous_hour,
+       date_diff('hour', previous, hour) - 1 AS missing_hours
+FROM n WHERE newest AND date_diff('hour', previous, hour) > 1
+"""
+
 DATASET_TOTALS_SQL = f"""
 WITH t AS ({TRANSFORMED_ROWS_SQL})
 SELECT count(*) AS total_records, count(DISTINCT sensor_id) AS unique_sensors,
@@ -157,6 +188,24 @@ def sensor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sensor_coverage(transformed_rows(spark, tables_dir), SETTINGS.local_timezone)
 
 
+def sensor_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with readings per sensor and local day, to spot gateways that drop out at night."""
+    return quality.sensor_day_hours(localize_time(spark, tables_dir), SETTINGS.local_timezone)
+
+
+def stream_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch readings as a stream for series that were silent before their newest hour.
+
+    Reads what is there, then stops; returns the gaps that stand once all of it is read.
+    """
+    schema = tables(spark, tables_dir).readings.schema
+    # a pattern, as a stream takes a single file only that way
+    arriving = spark.readStream.schema(schema).parquet(f"{table_path(tables_dir, 'readings')}*")
+    out = new_run_dir(spark, "gap-alerts")
+    gap_alert_stream(arriving, f"{out}/job", f"{out}/checkpoint", SETTINGS.local_timezone).awaitTermination()
+    return read_gaps(spark, f"{out}/job")
+
+
 def dataset_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct sensors and sorted reading types of the transformed batch."""
     return quality.dataset_totals(transformed_rows(spark, tables_dir))

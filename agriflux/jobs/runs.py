@@ -15,7 +15,7 @@ from agriflux.jobs.cleaning import cleaning_sql
 from agriflux.jobs.common import LANDING_DIR, SETTINGS, tables
 from agriflux.jobs.ingest import INGEST_MANIFEST_SQL
 from agriflux.jobs.transform import rolling_sql, transform_sql
-from agriflux.operators import ingest, ledger, rollups
+from agriflux.operators import ingest, ledger, quality, rollups
 from agriflux.plans import history, pipeline
 from agriflux.plans.transform import ENRICHED_COLUMNS, daily_rolling
 from agriflux.session import new_run_dir
@@ -59,6 +59,27 @@ SELECT date, sensor_id, reading_type, avg(value) AS avg_value, min(value) AS min
 FROM ({_HISTORY["rows"]}) GROUP BY date, sensor_id, reading_type
 """
 
+DAY_COMPLETENESS_SQL = f"""
+WITH h AS ({_HISTORY["rows"]})
+SELECT a.date, a.batch_id, count(*) FILTER (WHERE b.batch_id = a.batch_id) AS rows_added,
+       count(*) FILTER (WHERE b.batch_id <= a.batch_id) AS rows_so_far,
+       100.0 * count(*) FILTER (WHERE b.batch_id <= a.batch_id) / count(*) AS complete_pct
+FROM (SELECT DISTINCT date, batch_id FROM h) a JOIN h b USING (date) GROUP BY a.date, a.batch_id
+"""
+
+HISTORY_QUALITY_METRICS_SQL = f"""
+WITH h AS ({_HISTORY["rows"]}),
+b AS (SELECT batch_id, sensor_id, reading_type, value, anomalous_reading FROM h
+      UNION ALL SELECT NULL, sensor_id, reading_type, value, anomalous_reading FROM h)
+SELECT batch_id, 'total_records' AS metric, CAST(count(*) AS DOUBLE) AS value FROM b GROUP BY batch_id
+UNION ALL SELECT batch_id, 'unique_sensors', count(DISTINCT sensor_id) FROM b GROUP BY batch_id
+UNION ALL SELECT batch_id, 'missing_values_pct_' || reading_type,
+                 100.0 * count(*) FILTER (WHERE value IS NULL OR isnan(value)) / count(*)
+          FROM b GROUP BY batch_id, reading_type
+UNION ALL SELECT batch_id, 'anomaly_pct_' || reading_type, 100.0 * count(*) FILTER (WHERE anomalous_reading) / count(*)
+          FROM b GROUP BY batch_id, reading_type
+"""
+
 CURATED_BATCH_WRITE_SQL = f"""
 SELECT batch_id, sensor_id, timestamp, reading_type, value, battery_level, firmware, rssi_dbm, raw_value,
        anomalous_reading, timestamp_dt, date
@@ -230,6 +251,16 @@ def history_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.daily_summary(_curated_all(spark, tables_dir))
 
 
+def day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each local date filled up batch by batch, to decide when late uploads stop to matter."""
+    return history.day_completeness(_curated_all(spark, tables_dir))
+
+
+def history_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality metric table per batch and over all batches, for trend dashboards."""
+    return quality.batch_metrics(_curated_all(spark, tables_dir))
+
+
 def late_file_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the recorded batches, then merge the new batch into that history.
 

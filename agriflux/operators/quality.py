@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agriflux.functions.missing import is_missing
-from agriflux.functions.timestamps import iso_local_text
+from agriflux.functions.timestamps import iso_local_text, local_wallclock
 from agriflux.operators.timeops import with_hour_start
 from agriflux.session import lookup_join
 from agriflux.settings import SERIES_KEYS
@@ -110,6 +110,22 @@ def sensor_coverage(df: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def sensor_day_hours(df: DataFrame, zone: str) -> DataFrame:
+    """Per sensor and local date from its first reading to its last: the clock hours with readings.
+
+    ``hours`` lists them ascending, ``hours_with_readings`` counts them; a date without readings has
+    an empty list and 0. Only the dates missing between two observed ones are generated.
+    """
+    local = local_wallclock("timestamp_dt", zone)
+    seen = (df.groupBy("sensor_id", F.to_date(local).alias("seen"))
+            .agg(F.array_sort(F.collect_set(F.hour(local))).alias("seen_hours")))
+    following = F.lead("seen").over(Window.partitionBy("sensor_id").orderBy("seen"))
+    dates = F.sequence("seen", F.coalesce(F.date_sub(following, 1), "seen"))
+    hours = F.when(F.col("date") == F.col("seen"), F.col("seen_hours")).otherwise(F.array().cast("array<int>"))
+    return (seen.withColumn("dates", dates).select("*", F.explode("dates").alias("date"))
+            .select("sensor_id", "date", F.size(hours).cast("bigint").alias("hours_with_readings"), hours.alias("hours")))
+
+
 def dataset_totals(df: DataFrame) -> DataFrame:
     """One row: rows, distinct sensors and the sorted list of distinct reading types.
 
@@ -136,3 +152,44 @@ def quality_metrics(df: DataFrame) -> DataFrame:
     anomalies = per_type.select(F.concat(F.lit("anomaly_pct_"), "reading_type").alias("metric"),
                                 F.col("anomaly_pct").alias("value"))
     return head.unionByName(missing).unionByName(anomalies)
+
+
+def batch_metrics(history: DataFrame) -> DataFrame:
+    """The metric table of every batch and, with null ``batch_id``, of all batches together.
+
+    Rows are first counted per batch and series; totals and percentages come from those counts.
+    """
+    series = history.groupBy("batch_id", *SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(is_missing("value", floating=True)).alias("missing"),
+        F.count_if(F.col("anomalous_reading")).alias("anomalies"),
+    )
+    totals = series.cube("batch_id", "reading_type").agg(
+        F.grouping("reading_type").alias("all_types"), F.count_distinct("sensor_id").alias("sensors"),
+        *[F.sum(c).alias(c) for c in ("records", "missing", "anomalies")])
+
+    def metric(name, value):
+        return F.struct(name.alias("metric"), value.cast("double").alias("value"))
+
+    def share(prefix, part):
+        return metric(F.concat(F.lit(prefix), "reading_type"), F.col(part) * 100.0 / F.col("records"))
+
+    rows = F.when(F.col("all_types") == 1, F.array(metric(F.lit("total_records"), F.col("records")),
+                                                   metric(F.lit("unique_sensors"), F.col("sensors")))) \
+        .otherwise(F.array(share("missing_values_pct_", "missing"), share("anomaly_pct_", "anomalies")))
+    return totals.select("batch_id", F.inline(rows))
+
+
+def newest_hours(hourly: DataFrame) -> DataFrame:
+    """Each series' two newest distinct hours with readings, one row each."""
+    newest = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("hour_start"))
+    distinct = hourly.select(*SERIES_KEYS, "hour_start").distinct()
+    return distinct.withColumn("_rank", F.row_number().over(newest)).filter("_rank <= 2").drop("_rank")
+
+
+def newest_gaps(newest: DataFrame) -> DataFrame:
+    """Series with missing hours between the two rows that ``newest_hours`` returns for them."""
+    ends = newest.groupBy(*SERIES_KEYS).agg(F.max("hour_start").alias("newest_hour"),
+                                            F.min("hour_start").alias("previous_hour"))
+    apart = F.unix_seconds("newest_hour") - F.unix_seconds("previous_hour")
+    return ends.withColumn("missing_hours", F.floor(apart / 3600) - 1).filter("missing_hours > 0")

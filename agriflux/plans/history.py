@@ -74,6 +74,15 @@ def publishable(history: DataFrame, settings: Settings = Settings(), cluster: bo
     return attach_daily(dated, daily_rolling(dated, settings), cluster=cluster).select(*ENRICHED_COLUMNS)
 
 
+def day_completeness(history: DataFrame) -> DataFrame:
+    """How each local date filled up batch by batch: rows added, rows so far and their share of all."""
+    added = history.groupBy("date", "batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
+    day = Window.partitionBy("date")
+    so_far = F.sum("rows_added").over(day.orderBy("batch_id"))
+    return (added.withColumn("rows_so_far", so_far)
+            .withColumn("complete_pct", F.col("rows_so_far") * 100.0 / F.sum("rows_added").over(day)))
+
+
 def touched_partitions(batch: DataFrame) -> DataFrame:
     """The ``(date, sensor_id)`` partitions that hold rows of a batch."""
     return batch.select("date", "sensor_id").distinct()

@@ -46,6 +46,8 @@ CASES = [
     (quality.missing_value_pct, quality.MISSING_VALUE_PCT_SQL),
     (quality.anomaly_pct, quality.ANOMALY_PCT_SQL),
     (quality.sensor_coverage, quality.SENSOR_COVERAGE_SQL),
+    (quality.sensor_day_coverage, quality.SENSOR_DAY_COVERAGE_SQL),
+    (quality.stream_gap_alerts, quality.NEWEST_GAPS_SQL),
     (quality.dataset_totals, quality.DATASET_TOTALS_SQL),
     (quality.quality_metrics, quality.QUALITY_METRICS_SQL),
     (publish.clean_audit, publish.CLEAN_AUDIT_SQL),
@@ -55,6 +57,8 @@ CASES = [
     (runs.history_daily_rolling, runs.HISTORY_DAILY_ROLLING_SQL),
     (runs.history_sensor_summary, runs.HISTORY_SENSOR_SUMMARY_SQL),
     (runs.history_daily_summary, runs.HISTORY_DAILY_SUMMARY_SQL),
+    (runs.day_completeness, runs.DAY_COMPLETENESS_SQL),
+    (runs.history_quality_metrics, runs.HISTORY_QUALITY_METRICS_SQL),
     (runs.curated_batch_write, runs.CURATED_BATCH_WRITE_SQL),
     (runs.affected_partitions, runs.AFFECTED_PARTITIONS_SQL),
 ]
