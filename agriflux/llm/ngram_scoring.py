@@ -165,10 +165,10 @@ def estimates(single: np.ndarray, pair: np.ndarray, context: np.ndarray, tokens)
 def learn_mixture(chunks: DataFrame, answers: DataFrame, tokens: int, documents: int, known: int) -> np.ndarray:
     """Mixture weights of pair, single and uniform estimates for each bucket of context frequency.
 
-    Deleted interpolation: an eighth of the chunks is held out in turn, document by document. A
-    document's own counts are taken out of the corpus counts before its tokens are predicted, and
-    expectation-maximisation fits the weights to those predictions, gathered in a table of bounded
-    size (bucket by rounded estimates).
+    Deleted interpolation: every training document is held out in turn. Its own counts are taken out
+    of the corpus counts before its tokens are predicted, and expectation-maximisation fits the
+    weights to those predictions, gathered in a table of bounded size (bucket by rounded estimates)
+    that does not depend on how documents fall into chunks.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,19 +185,18 @@ def learn_mixture(chunks: DataFrame, answers: DataFrame, tokens: int, documents:
                 cells, many = np.unique(cell[chunk.training[chunk.documents]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(many)], names=["cell", "many"])
 
-    share = chunks.select("chunk").orderBy("chunk").limit(-(-chunks.count() // 8))
-    held_out = answered(chunks.join(share, "chunk", "left_semi"), answers.join(share, "chunk", "left_semi"))
-    table = np.array(held_out.select("lengths", "training", "words", "vocabulary", "replies")
-                     .mapInArrow(predict, "cell long, many long").groupBy("cell").agg(F.sum("many")).collect(),
-                     np.int64).reshape(-1, 2)
-    rest, two = np.divmod(table[:, 0], MOST_STEPS + 1)
+    table = (answered(chunks, answers).select("lengths", "training", "words", "vocabulary", "replies")
+             .mapInArrow(predict, "cell long, many long").groupBy("cell").agg(F.sum("many").alias("many"))
+             .toArrow().sort_by("cell"))
+    cells, many = (table[name].to_numpy() for name in ("cell", "many"))
+    rest, two = np.divmod(cells, MOST_STEPS + 1)
     bucket, one = np.divmod(rest, MOST_STEPS + 1)
     given = np.stack([np.where(steps < MOST_STEPS, 2.0 ** (-steps / STEPS), 0) for steps in (two, one)]
-                     + [np.full(len(table), 1 / (known + 1))], axis=1)
+                     + [np.full(len(cells), 1 / (known + 1))], axis=1)
     weights = np.full((CONTEXT_BUCKETS, 3), 1 / 3)
     for _ in range(100):
         shares = weights[bucket] * given
-        shares *= (table[:, 1] / shares.sum(1))[:, None]
+        shares *= (many / shares.sum(1))[:, None]
         # one made-up token for each estimate keeps every weight above zero
         expected = np.stack([np.bincount(bucket, part, CONTEXT_BUCKETS) for part in shares.T], axis=1) + 1
         weights = expected / expected.sum(1, keepdims=True)

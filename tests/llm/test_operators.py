@@ -242,6 +242,15 @@ def test_scores_follow_direct_counts(docs, none):
     assert ngram_scoring.score_documents(none, training).count() == 0
 
 
+def test_scores_do_not_depend_on_how_documents_are_dealt_to_tasks(spark):
+    dice = random.Random(2)
+    rows = [(i, " ".join(dice.choices("abcdefgh" if i % 2 else "xy", k=30))) for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, parted = ({r.doc_id: r.score for r in ngram_scoring.score_documents(dealt, F.lit(True)).collect()}
+                     for dealt in (texts.coalesce(1), texts.repartitionByRange(16, "text")))
+    assert whole == parted
+
+
 def test_article_text_is_kept_whole_and_the_rest_goes():
     long = "A sentence of the article that is long enough to count as running text on any page. " * 2
     page = f"""<!doctype html><html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar">
