@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,28 +10,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Presence:
+    """A matrix of zeros and ones that holds only the places of its ones."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, present: Sequence[Sequence[int]], width: int, ones: bool = False) -> Presence:
+        """One row for each list of columns; ``ones`` adds a last column full of ones."""
+        rows = np.repeat(np.arange(len(present)), [len(columns) for columns in present])
+        columns = np.concatenate([np.zeros(0, np.int64), *present]).astype(np.int64)
+        if ones:
+            rows = np.append(rows, np.arange(len(present)))
+            columns = np.append(columns, np.full(len(present), width))
+        return cls(rows, columns, (len(present), width + ones))
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, vector[self.columns], self.shape[0])
+
+    @property
+    def T(self) -> Presence:
+        return Presence(self.columns, self.rows, self.shape[::-1])
+
+
 @dataclass(frozen=True)
 class LinearModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, features: np.ndarray) -> np.ndarray:
+    def score(self, features: np.ndarray | Presence) -> np.ndarray:
         """Probability of the positive class for each row."""
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -30, 30)))
 
 
-def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500,
-                    rate: float = 0.05, decay: float = 1e-4) -> LinearModel:
+def fit_nonnegative(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> LinearModel:
+    """``fit_rows`` for features in two dense tables."""
+    rows = np.vstack([positive, unlabelled]).astype(np.float64)
+    rows = np.hstack([rows, np.ones((len(rows), 1))])
+    return fit_rows(rows, np.arange(len(rows)) < len(positive), prior)
+
+
+def fit_rows(rows: np.ndarray | Presence, known: np.ndarray, prior: float, steps: int = 1500,
+             rate: float = 0.05, decay: float = 1e-4) -> LinearModel:
     """Minimise the non-negative unbiased risk of a linear model under logistic loss.
 
-    With class prior ``p`` the risk is ``p E+[loss(+)] + max(0, Eu[loss(-)] - p E+[loss(-)])``: the
-    bracket estimates the negatives' share of the loss on unlabelled rows. When it falls below
-    zero the model has begun to fit noise, and the step goes the other way. Adam on whole batches.
+    ``known`` marks the positive rows; the last column holds ones. With class prior ``p`` the risk
+    is ``p E+[loss(+)] + max(0, Eu[loss(-)] - p E+[loss(-)])``: the bracket estimates the negatives'
+    share of the loss on unlabelled rows. When it falls below zero the model has begun to fit noise,
+    and the step goes the other way. Adam on whole batches.
     """
-    rows = np.vstack([positive, unlabelled]).astype(np.float64)
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
-    known = np.arange(len(rows)) < len(positive)
-    each = np.where(known, prior / max(len(positive), 1), 1 / max(len(unlabelled), 1))
+    each = np.where(known, prior / max(known.sum(), 1), 1 / max((~known).sum(), 1))
     weights = np.zeros(rows.shape[1])
     weights[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(weights), np.zeros_like(weights)

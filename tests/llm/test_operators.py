@@ -227,6 +227,19 @@ def test_toxicity_without_any_labels(spark, docs):
     assert docs.filter(toxicity.toxicity_score(F.col("text"), model).between(0, 1)).count() == docs.count()
 
 
+def test_toxic_words_of_a_small_language_count(spark):
+    # made-up texts: nearly all toxic examples are in one language, five in another
+    texts = ["you grump"] * 300 + ["tu gruñón"] * 5 + ["you friend", "tu amigo"] * 1500
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 305).cast("int").alias("toxic"))
+    model = toxicity.train(docs, labels, F.lit(True))
+    assert (model.score(["grump", "gruñón", "amigo"]) > 0.5).tolist() == [True, True, False]
+
+
+def test_forms_of_a_word_count_together():
+    assert toxicity.marks("Grumpy, grumps! A gr") == {"grumpy", "grumps", "a", "gr", "gru-", "grum-", "grump-"}
+
+
 def test_scores_follow_direct_counts(docs, none):
     training = F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False))
     rows = ngram_scoring.score_documents(docs, training).collect()
