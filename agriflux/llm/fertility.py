@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,10 +34,25 @@ class Band:
     least_entropy: float = 4.85
 
 
-# Bands by language for a 32,000-piece vocabulary; other languages, and scripts the vocabulary
-# spells in bytes, get the wide one.
+# Bands by language for a 32,000-piece vocabulary.
 BANDS = {"en": Band(2.4), "de": Band(2.38), "fr": Band(2.14), "es": Band(2.08)}
-ANY_LANGUAGE = Band(0.2, most_bytes=1.0, least_entropy=3.0)
+
+# Bands by script for all other texts. Latin text gets the loosest band of the languages above, unless
+# it has letters that they lack: the vocabulary holds few pieces of Turkish, Vietnamese or Yoruba.
+LATIN = min(BANDS.values(), key=lambda band: band.least_chars)
+LATIN_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzàáâäæçèéêëíîïñóôöœùúûüÿßªº")
+OTHER_LATIN = Band(1.0, most_bytes=0.2, least_entropy=4.5)
+_LETTERWISE = Band(0.7, most_bytes=0.3, least_entropy=3.8)
+_EAST_ASIAN = Band(0.5, most_bytes=0.5, least_entropy=4.5)
+_PARTLY_BYTES = Band(0.5, most_bytes=0.5, least_entropy=3.8)
+SCRIPTS = {
+    "LATIN": LATIN, "CYRILLIC": Band(1.3),
+    "GREEK": _LETTERWISE, "HEBREW": _LETTERWISE, "ARABIC": _LETTERWISE,
+    "CJK": _EAST_ASIAN, "HIRAGANA": _EAST_ASIAN, "KATAKANA": _EAST_ASIAN, "HANGUL": _EAST_ASIAN,
+    "DEVANAGARI": _PARTLY_BYTES, "THAI": _PARTLY_BYTES, "TAMIL": _PARTLY_BYTES, "GEORGIAN": _PARTLY_BYTES,
+}
+# The vocabulary may spell any other script in bytes alone, three to a letter.
+BYTES_ONLY = Band(0.2, most_bytes=1.0, least_entropy=3.0)
 
 # Token entropy grows with length; below this many tokens it says nothing.
 ENTROPY_TOKENS = 150
@@ -60,6 +77,18 @@ def token_counts(text: str, path: str) -> np.ndarray:
     return counts
 
 
+def script_band(text: str) -> Band:
+    """The band of the script that most letters of a text belong to; without letters, the Latin one."""
+    found, foreign = Counter({LATIN: 0}), 0
+    for char, times in Counter(text).items():
+        if char.isalpha():
+            band = SCRIPTS.get(unicodedata.name(char, "").split(" ")[0], BYTES_ONLY)
+            found[band] += times
+            foreign += times if band is LATIN and char.lower() not in LATIN_LETTERS else 0
+    band = max(found, key=found.get)
+    return OTHER_LATIN if band is LATIN and 100 * foreign > found[LATIN] else band
+
+
 def repeated_window_words(words: list[str], width: int = 8) -> int:
     """Words inside ``width``-word windows that occur twice or more; ``width`` is a power of two.
 
@@ -105,13 +134,13 @@ def quality_verdict(text: Column, language: Column, path: str) -> Column:
 
     A text fails with under 20 words, or with over 30 % of them in repeated 8-word windows; else it
     is kept if its characters per token, byte-fallback share and token entropy lie in the band of
-    its language. A null text counts as empty, a null or unlisted language gets the wide band.
+    its language. A null text counts as empty; for a null or unlisted language the script decides.
     """
     names = [field.split()[0] for field in VERDICT.split(", ")]
 
     @F.pandas_udf(VERDICT)
     def rules(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
-        rows = [judge(t or "", BANDS.get(lang, ANY_LANGUAGE), path) for t, lang in zip(texts, languages)]
+        rows = [judge(t or "", BANDS.get(lang) or script_band(t or ""), path) for t, lang in zip(texts, languages)]
         return pd.DataFrame(rows, columns=names)
 
     return rules(text, language)

@@ -204,6 +204,22 @@ def test_rule_verdicts_on_odd_texts(docs):
     assert rows[8].n_symbols == 4 and rows[9].n_repeat_words == 9000 and rows[9].base_failed
 
 
+def test_texts_without_a_known_language_are_judged_by_their_script(spark):
+    # made-up prose, and made-up junk of random letters
+    dice = random.Random(3)
+    junk = " ".join("".join(dice.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(300))
+    prose = ["We met at the station early in the morning while the city was still asleep, and we talked for a long time.",
+             "Мы встретились на вокзале рано утром, когда город ещё спал, и долго говорили о том, что случилось зимой, "
+             "а потом пошёл дождь.",
+             "Şehir hâlâ uyurken sabah erkenden istasyonda buluştuk ve kışın olanlar hakkında uzun uzun konuştuk. Sonra "
+             "yağmur yağmaya başladı ve herkes evine gitti.",
+             "Chúng tôi gặp nhau ở nhà ga từ sáng sớm khi thành phố còn đang ngủ và nói chuyện rất lâu."]
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate([junk, *prose])], "doc_id int, text string")
+    for language in (None, "xx"):
+        judged = fertility.quality_verdict(F.col("text"), F.lit(language).cast("string"), jobs.vocabulary("piece_bpe_32k.model"))
+        assert {r.doc_id for r in texts.filter(judged["kept"]).collect()} == {1, 2, 3, 4}
+
+
 def test_positive_unlabelled_learning_finds_the_hidden_negatives():
     dice = np.random.default_rng(1)
     good, bad = dice.normal(2, 1, (3000, 2)), dice.normal(-2, 1, (900, 2))
