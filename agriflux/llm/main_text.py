@@ -29,7 +29,7 @@ INLINE_TAGS = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 PAGE_TAGS = frozenset(("html", "body", "main", "article"))
 
-# Text lengths are summed over so many lines; text of this length starts a surge.
+# Text lengths are summed over so many lines; text of this length is a surge.
 WINDOW, SURGE = 3, 80
 
 
@@ -41,11 +41,10 @@ def is_aside(tag: str, attributes: str) -> bool:
         tag == "article" or tag not in PAGE_TAGS)
 
 
-def text_lines(html: str) -> list[tuple[str, int]]:
-    """Strip markup: one line per block of text, with the length that counts as article text.
+def text_lines(html: str) -> list[tuple[str, int, bool]]:
+    """Strip markup: one line per block of text, with its length and whether it is marked as article.
 
-    Asides are left out with all they hold. Link text counts nothing, and in a page that marks
-    its article neither does what stands outside it, while all within it counts as a surge.
+    Asides are left out with all they hold. Link text adds nothing to the length.
     """
     tags = list(_MARKUP.finditer(html))
     ends: dict[int, int] = {}
@@ -57,7 +56,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         elif open_tags.get(name):
             ends[open_tags[name].pop()] = at
     lines, parts, linked = [], [], 0
-    in_link, article_until, marked, position, skip_to = False, -1, False, 0, -1
+    in_link, article_until, position, skip_to = False, -1, 0, -1
 
     def end_line() -> None:
         nonlocal linked
@@ -87,33 +86,35 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         if not tag[2] and is_aside(name, tag[4]) and at in ends:
             skip_to = ends[at]
         elif not tag[2] and name == "article" and article_until < 0:
-            article_until, marked = ends.get(at, len(tags)), True
+            article_until = ends.get(at, len(tags))
     end_line()
-    return [(text, (max(size, SURGE) if inside else 0) if marked else size) for text, size, inside in lines]
+    return lines
 
 
 def main_text(html: str) -> str:
     """The article of a page by line-block distribution.
 
-    Text lengths are summed over windows of ``WINDOW`` lines. Text surges where a sum reaches
-    ``SURGE`` and dives where a sum falls to nothing; the lines between, short ones included, are
-    kept. Of several such stretches outside a marked article the longest is the article; a page
-    without a surge is short and kept whole.
+    Text lengths are summed over windows of ``WINDOW`` lines. Lines form a stretch until a sum falls
+    to nothing. The longest stretch in which a sum surges to ``SURGE`` is kept, with its short lines. Lines marked as article are kept in any case. A
+    page without a surge is short: all its text is kept, and its links too if no article is marked.
     """
     lines = text_lines(html)
-    sizes = [size for _, size in lines]
-    stretches, start = [], None
-    for at in range(len(lines) + 1):
-        total = sum(sizes[at:at + WINDOW])
-        if start is None and total >= SURGE:
-            start = at + next(step for step, size in enumerate(sizes[at:]) if size)
-        elif start is not None and at > start and total == 0:
-            stretches.append((sum(sizes[start:at]), start, at))
+    sizes = [size for _, size, _ in lines]
+    keep = [inside for _, _, inside in lines]
+    marked, stretches, start = any(keep), [], None
+    filled = [at for at, size in enumerate(sizes) if size]
+    for at, after in zip(filled, [*filled[1:], None]):
+        start = at if start is None else start
+        if after is None or after - at > WINDOW:
+            if any(sum(sizes[first:first + WINDOW]) >= SURGE for first in range(start, at + 1)):
+                stretches.append((sum(sizes[start:at + 1]), -start, at + 1))
             start = None
-    if not stretches:
-        return "\n".join(text for text, _ in lines)
-    _, start, end = max(stretches, key=lambda found: (found[0], -found[1]))
-    return "\n".join(text for text, _ in lines[start:end])
+    if stretches:
+        _, start, end = max(stretches)
+        keep[-start:end] = [True] * (end + start)
+    else:
+        keep = [inside or size > 0 or not marked for _, size, inside in lines]
+    return "\n".join(text for (text, _, _), kept in zip(lines, keep) if kept)
 
 
 def extracted(html: Column) -> Column:

@@ -292,6 +292,12 @@ def test_article_text_is_kept_whole_and_the_rest_goes():
     assert main_text.main_text(f"{links}<h2>Title</h2><p>{long}</p>{links}").endswith(long.strip())
 
 
+def test_a_story_outside_the_marked_article_is_kept():
+    long = "A sentence of the story that is long enough to count as running text on any page."
+    page = f"<div><p>{long}</p><p>{long}</p></div><article><p>Read more tomorrow.</p></article>"
+    assert main_text.main_text(page) == f"{long}\n{long}\nRead more tomorrow."
+
+
 def test_pieces_of_a_text_join_to_the_text():
     from agriflux.llm.tokens import pieces, stretches
     for text in ["a b", "a  b", " a\n b ", "a \n b", "\0 x y", "", "a" * 5]:
