@@ -95,24 +95,23 @@ def main_text(html: str) -> str:
     """The article of a page by line-block distribution.
 
     Text lengths are summed over windows of ``WINDOW`` lines. Lines form a stretch until a sum falls
-    to nothing. The longest stretch in which a sum surges to ``SURGE`` is kept, with its short lines. Lines marked as article are kept in any case. A
+    to nothing. Every stretch in which a sum surges to ``SURGE`` is kept, with its short lines: a
+    title before the surge, a last remark after it. Lines marked as article are kept in any case. A
     page without a surge is short: all its text is kept, and its links too if no article is marked.
     """
     lines = text_lines(html)
     sizes = [size for _, size, _ in lines]
     keep = [inside for _, _, inside in lines]
-    marked, stretches, start = any(keep), [], None
+    marked, surged, start = any(keep), False, None
     filled = [at for at, size in enumerate(sizes) if size]
     for at, after in zip(filled, [*filled[1:], None]):
         start = at if start is None else start
         if after is None or after - at > WINDOW:
             if any(sum(sizes[first:first + WINDOW]) >= SURGE for first in range(start, at + 1)):
-                stretches.append((sum(sizes[start:at + 1]), -start, at + 1))
+                keep[start:at + 1] = [True] * (at + 1 - start)
+                surged = True
             start = None
-    if stretches:
-        _, start, end = max(stretches)
-        keep[-start:end] = [True] * (end + start)
-    else:
+    if not surged:
         keep = [inside or size > 0 or not marked for _, size, inside in lines]
     return "\n".join(text for (text, _, _), kept in zip(lines, keep) if kept)
 

@@ -298,6 +298,13 @@ def test_a_story_outside_the_marked_article_is_kept():
     assert main_text.main_text(page) == f"{long}\n{long}\nRead more tomorrow."
 
 
+def test_links_within_a_story_and_short_lines_before_it_cost_no_text():
+    long = "A sentence of the story that is long enough to count as running text on any page."
+    links = "<p><a href=x>A source</a></p>" * 4
+    page = f"{links}<h1>Title</h1><p>By Ann</p><p>Monday</p><p>Rome</p><p>{long}</p>{links}<h2>Later</h2><p>{long}</p><p>End</p>"
+    assert main_text.main_text(page) == f"Title\nBy Ann\nMonday\nRome\n{long}\nLater\n{long}\nEnd"
+
+
 def test_pieces_of_a_text_join_to_the_text():
     from agriflux.llm.tokens import pieces, stretches
     for text in ["a b", "a  b", " a\n b ", "a \n b", "\0 x y", "", "a" * 5]:
