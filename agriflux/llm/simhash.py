@@ -88,14 +88,15 @@ def near_duplicates(df: DataFrame, width: int = 3, key: str = "doc_id", text: st
 
 
 def keep_one(df: DataFrame, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest key.
+    """Keep one row of each group of near duplicates: the one with the smallest key and text hash.
 
-    Rows that repeat a key count as one document, of which one row stays. Rows without a key
-    cannot be told apart and all stay. Columns and kept rows are unchanged.
+    Rows without a key come last. Different texts under one key are documents of their own; rows
+    that repeat both key and text count as one. Columns and kept rows are unchanged.
     """
-    groups = near_duplicates(df, width, key, text)
-    roles = materialize(groups.filter(F.col(key).isNotNull()).groupBy(key)
-                        .agg(F.bool_or(F.col(key) == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+    named = df.withColumn("_row", F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"),
+                                           F.xxhash64(text).alias("text")))
+    roles = materialize(near_duplicates(named, width, "_row", text).groupBy("_row")
+                        .agg(F.bool_or(F.col("_row") == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
                         .filter("not stays or rows > 1"))
-    repeated = df.join(roles.filter("stays"), key, "left_semi").dropDuplicates([key])
-    return df.join(roles, key, "left_anti").select(df.columns).union(repeated.select(df.columns))
+    repeated = named.join(roles.filter("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return named.join(roles, "_row", "left_anti").select(df.columns).union(repeated.select(df.columns))

@@ -152,6 +152,13 @@ def test_one_of_each_group_of_copies_stays(docs, none):
     assert simhash.keep_one(none).count() == 0
 
 
+def test_texts_under_a_shared_or_missing_id_are_told_apart(spark):
+    rows = [(1, "one text about fish"), (1, "quite another story of ships"), (None, "a text without id"),
+            (None, "a text without id"), (None, "one text about fish"), (None, "some other words again")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[1], rows[2], rows[5]])
+
+
 def edit_distance_inside(pattern, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(pattern, 1):
