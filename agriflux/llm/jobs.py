@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agriflux.llm import (
+    collocations,
     decontamination,
     fertility,
+    line_dedup,
     main_text,
     ngram_scoring,
     packing,
@@ -22,6 +24,7 @@ from agriflux.llm import (
     simhash,
     token_files,
     toxicity,
+    whitening,
 )
 from agriflux.session import new_run_dir
 from agriflux.sources.tables import table_path
@@ -119,3 +122,38 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_store(files, store).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines before and after dropping those that five documents share, and a checksum of what stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    stripped = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first eight whitened components, one row each.
+
+    Vectors are put on a grid of whole numbers first, so that ``deviation``, the squared distance
+    from the mean times the squared number of vectors, is exact (an error beyond 64 bits).
+    """
+    on_grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    rows = (read_table(spark, folder, "embeddings").filter(whitening.usable(F.col("embedding")))
+            .select("vec_id", on_grid.alias("vector")))
+    model = whitening.fit(rows, "vector", 8)
+    if model is None:
+        return rows.limit(0).select("vec_id", *(F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("component", "int"), ("n", "long"), ("deviation", "long"), ("whitened", "double"),
+            ("explained", "double"), ("identity_error", "double"))))
+    count, sums = F.lit(model.count).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in model.sums])
+    squares = F.zip_with("vector", sums, lambda x, s: (count * x - s) * (count * x - s))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return (rows.select("vec_id", F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x).alias("deviation"),
+                        F.posexplode(whitening.whitened(F.col("vector"), model)).alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
+                    explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"), top=2000)
