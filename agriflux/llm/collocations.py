@@ -8,6 +8,7 @@ from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,37 +33,30 @@ class PhraseTrie:
     """A double-array trie of phrases of one length, read for all places of a text at once.
 
     State ``s`` goes on with word code ``c`` to state ``base[s] + c`` if ``check`` names ``s`` there. Code
-    0 stands for unknown words and ends of pieces, and state 0 for places that are out.
+    0 stands for unknown words and ends of pieces, and state 0 for places that are out. It starts
+    with single words, given as texts and grouped by language; ``extend`` makes the phrases longer.
     """
 
     ROOT = 1
 
-    def __init__(self, phrases: list[tuple[str, str]]):
-        self.codes: dict[str, dict[bytes, int]] = defaultdict(dict)
-        number, coded = count(1), []
-        for lang, phrase in phrases:
-            known = self.codes[lang]
-            coded.append([known[word] if word in known else known.setdefault(word, next(number))
-                          for word in phrase.encode().split(b" ")])
-        table, self.width = np.array(coded, np.int64), next(number)
-        self.words = [("", "")] * self.width
-        for lang, known in self.codes.items():
-            for word, code in known.items():
-                self.words[code] = lang, word.decode()
-        self.depth, self.fits = table.shape[1], (0, 0)
-        self.base, self.check = np.zeros(2, np.int64), np.zeros(2, np.int64)
-        self.free = np.ones(2, bool)
-        states = np.full(len(table), self.ROOT)
-        for level in range(self.depth):
-            edges = np.unique(states * self.width + table[:, level])
-            parents, codes = np.divmod(edges, self.width)
-            starts = np.flatnonzero(np.diff(parents, prepend=-1))
-            sizes = np.diff(starts, append=len(edges))
-            for at in np.argsort(-sizes, kind="stable")[:int((sizes > 1).sum())]:
-                self._place(parents[starts[at]], codes[starts[at]:starts[at] + sizes[at]])
-            self._place_single(parents[starts[sizes == 1]], codes[starts[sizes == 1]])
-            states = self.base[states] + table[:, level]
-        self.base, self.check = self.base.astype(np.int32), self.check.astype(np.int32)
+    def __init__(self, langs: list[str], words: list[str]):
+        self.codes: dict[str, dict[bytes, int]] = {}
+        for code, (lang, word) in enumerate(zip(langs, words), 1):
+            self.codes.setdefault(lang, {})[word.encode()] = code
+        self.width, self.depth = len(words) + 1, 0
+        self.base, self.check = np.zeros(2, np.int32), np.zeros(2, np.int32)
+        self.extend(self.ROOT * self.width + np.arange(1, self.width))
+
+    def extend(self, grams: np.ndarray) -> None:
+        """Make room for phrases one word longer, each named ``state * width + code``."""
+        self.free, self.fits = self.check == 0, (0, 0)
+        parents, codes = np.divmod(np.sort(grams), self.width)
+        starts = np.flatnonzero(np.diff(parents, prepend=-1))
+        sizes = np.diff(starts, append=len(grams))
+        for at in np.argsort(-sizes, kind="stable")[:int((sizes > 1).sum())]:
+            self._place(parents[starts[at]], codes[starts[at]:starts[at] + sizes[at]])
+        self._place_single(parents[starts[sizes == 1]], codes[starts[sizes == 1]])
+        self.depth += 1
         del self.free, self.fits
 
     def _place(self, parent: int, children: np.ndarray, window: int = 4096) -> None:
@@ -96,7 +90,7 @@ class PhraseTrie:
     def _grow(self, size: int) -> None:
         if size > len(self.free):
             more = 2 * size - len(self.free)
-            self.base, self.check = (np.append(array, np.zeros(more, np.int64)) for array in (self.base, self.check))
+            self.base, self.check = (np.append(array, np.zeros(more, np.int32)) for array in (self.base, self.check))
             self.free = np.append(self.free, np.ones(more, bool))
 
     def advance(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -113,15 +107,18 @@ class PhraseTrie:
         return states
 
 
-    def phrases(self, states: np.ndarray, codes: np.ndarray) -> list[tuple[str, str]]:
-        """Language and text of the phrases that accepting states make with one more word each."""
+    def phrases(self, grams: np.ndarray) -> tuple[list[str], list[str]]:
+        """Languages and texts of phrases named ``state * width + code``."""
+        states, codes = np.divmod(grams, self.width)
         path = [codes]
         for _ in range(self.depth):
             before = self.check[states]
             path.append(states - self.base[before])
             states = before
-        return [(self.words[codes[0]][0], " ".join(self.words[code][1] for code in codes))
-                for codes in np.array(path[::-1]).T.tolist()]
+        langs, words = list(self.codes), [b"", *(word for known in self.codes.values() for word in known)]
+        ends = np.cumsum([len(known) for known in self.codes.values()])
+        return ([langs[at] for at in np.searchsorted(ends, codes)],
+                [b" ".join([words[code] for code in row]).decode() for row in np.array(path[::-1]).T.tolist()])
 
 
 def numbered_windows(numbers: np.ndarray, length: int) -> np.ndarray:
@@ -173,19 +170,19 @@ def count_phrases(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(count_, COUNT).groupBy("lang", "phrase").agg(F.sum("many").alias("many"))
 
 
-def count_extended(texts: DataFrame, trie, least: int) -> DataFrame:
-    """Phrases one word longer than those of a broadcast ``PhraseTrie`` that occur ``least`` times: ``lang, phrase, many``.
+def count_extended(texts: DataFrame, trie: Broadcast, least: int) -> DataFrame:
+    """Phrases one word longer than those of a ``PhraseTrie`` that occur ``least`` times: ``lang, phrase, many, gram``.
 
     Only places count where a phrase of the trie begins and the next one begins a word later, as both
-    are part of the longer phrase. A longer phrase travels as one number, its state and last word.
+    are part of the longer phrase. A longer phrase travels as one number, ``gram``: its state and last word.
     """
     def count_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = trie.value
 
         def number(lang: str, found: list[bytes]) -> np.ndarray:
-            return np.fromiter(map(known.codes.get(lang, {}).get, found, repeat(0)), np.int64, len(found))
+            return np.fromiter(map(known.codes.get(lang, {}).get, found, repeat(0)), np.int32, len(found))
 
-        for _, codes in chunks(batches, number, 4 * CHUNK_WORDS):
+        for _, codes in chunks(batches, number, 2 * CHUNK_WORDS):
             states = known.states(codes)
             places = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
             grams, many = np.unique(states[places].astype(np.int64) * known.width + codes[places + known.depth], return_counts=True)
@@ -193,21 +190,29 @@ def count_extended(texts: DataFrame, trie, least: int) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                langs, phrases = zip(*trie.value.phrases(*np.divmod(batch.column(0).to_numpy(), trie.value.width)))
-                yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(phrases), batch.column(1)], names=["lang", "phrase", "many"])
+            langs, phrases = trie.value.phrases(batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), batch.column(1),
+                                              batch.column(0)], names=["lang", "phrase", "many", "gram"])
 
     sums = texts.mapInArrow(count_, "gram long, many long").groupBy("gram").agg(F.sum("many").alias("many"))
-    return sums.filter(F.col("many") >= least).mapInArrow(name, COUNT)
+    return sums.filter(F.col("many") >= least).mapInArrow(name, f"{COUNT}, gram long")
+
 
+def next_trie(phrases: DataFrame, trie: Broadcast | None, length: int, most: int, characters: int = 32_000_000) -> Broadcast | None:
+    """Send a trie of the frequent ``phrases`` of ``length`` words to every worker, made from the last one.
 
-def broadcast_trie(phrases: DataFrame, most: int, characters: int = 64_000_000):
-    """A trie of the phrases for every worker, or None if they exceed either bound or there are none."""
+    None if they exceed either bound, if there are none, or if there was no last one to extend.
+    """
     size = phrases.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("phrase")), F.lit(0))).first()
-    if not 0 < size[0] <= most or size[1] > characters:
+    if not 0 < size[0] <= most or length == 1 and size[1] > characters or length > 1 and trie is None:
         return None
-    table = phrases.select("lang", "phrase").orderBy(F.desc("many"), "lang", "phrase").toArrow()
-    return phrases.sparkSession.sparkContext.broadcast(PhraseTrie(list(zip(*(c.to_pylist() for c in table.columns)))))
+    if length == 1:
+        table = phrases.select("lang", "phrase").orderBy("lang", F.desc("many"), "phrase").toArrow()
+        known = PhraseTrie(table["lang"].to_pylist(), table["phrase"].to_pylist())
+    else:
+        known = trie.value
+        known.extend(phrases.select("gram").toArrow()["gram"].to_numpy())
+    return phrases.sparkSession.sparkContext.broadcast(known)
 
 
 def frequent_phrases(df: DataFrame, words: int = 3, least: int = 10, most: int = 1_000_000, text: str = "text",
@@ -225,13 +230,14 @@ def frequent_phrases(df: DataFrame, words: int = 3, least: int = 10, most: int =
         counts = count_extended(texts, trie, least) if trie else count_phrases(texts, length).filter(
             (F.col("many") >= least) & F.col("phrase").isNotNull() | F.col("phrase").isNull() & F.lit(length == 1))
         size = F.when(F.col("phrase").isNull(), 0).otherwise(length)
-        levels.append(materialize(counts.select("lang", "phrase", size.alias("length"), "many")))
+        gram = F.col("gram") if trie else F.lit(None).cast("long").alias("gram")
+        levels.append(materialize(counts.select("lang", "phrase", size.alias("length"), "many", gram)))
         if length < words:
-            trie = broadcast_trie(levels[-1].filter("phrase is not null"), most)
+            trie = next_trie(levels[-1].filter("phrase is not null"), trie, length, most)
     whole = levels[0]
     for level in levels[1:]:
         whole = whole.union(level)
-    return whole
+    return whole.drop("gram")
 
 
 def cut_phrase(at: Column, size: Column) -> Column:

@@ -48,8 +48,9 @@ def keep_bitmaps(df: DataFrame, documents: int = 5, characters: int = 40, key: s
     ranges = long.repartitionByRange(*order).sortWithinPartitions(*order, "text_hash", "_at")
     found = materialize(ranges.groupBy("_hash", "_more", "_key", "text_hash", "_size")
                         .agg(F.collect_list("_at").alias("_places")))
-    first = (found.groupBy("_hash", "_more").agg(F.count("*").alias("_documents"), F.max("_key").alias("_first"))
-             .filter(F.col("_documents") >= documents))
+    # written, so that the join deals both sides anew and can split a line that very many documents hold
+    first = materialize(found.groupBy("_hash", "_more").agg(F.count("*").alias("_documents"), F.max("_key").alias("_first"))
+                        .filter(F.col("_documents") >= documents))
     dropped = (found.join(first, ["_hash", "_more"]).filter(~F.col("_key").eqNullSafe(F.col("_first")))
                .groupBy("_key", "text_hash", "_size")
                .agg(F.array_sort(F.flatten(F.collect_list("_places"))).alias("_dropped")))

@@ -119,10 +119,12 @@ def test_collocations_match_direct_counting(spark, words, most):
 def test_trie_knows_its_phrases_and_no_others():
     dice = random.Random(5)
     words = [f"w{n}" for n in range(60)]
-    phrases = {(dice.choice("ab"), f"{dice.choice(words)} {dice.choice(words[:9])}") for _ in range(700)}
-    trie = collocations.PhraseTrie(sorted(phrases))
-    for lang in "ab":
-        for one in words:
-            for two in words:
-                codes = np.array([trie.codes[lang].get(word.encode(), 0) for word in (one, two)])
-                assert (trie.states(codes)[0] > 0) == ((lang, f"{one} {two}") in phrases)
+    trie = collocations.PhraseTrie(["a"] * 60 + ["b"] * 60, words * 2)
+    pairs = {(dice.randint(1, 120), dice.randint(1, 120) // 7 + 1) for _ in range(900)}
+    ends = {first: int(trie.states(np.array([first]))[0]) for first in range(1, 121)}
+    grams = np.array([ends[first] * trie.width + second for first, second in pairs])
+    assert trie.phrases(grams[:1])[1] == [f"{words[(one - 1) % 60]} {words[(two - 1) % 60]}" for one, two in list(pairs)[:1]]
+    trie.extend(grams)
+    for first in range(121):
+        for second in range(121):
+            assert (trie.states(np.array([first, second]))[0] > 0) == ((first, second) in pairs)
