@@ -128,7 +128,7 @@ def cleaning_frame(raw: DataFrame, settings: Settings = Settings(), by: Sequence
     The distinct rows are written once (``materialized``): the median, the moments and the
     rows themselves each read that copy, so the deduplicating shuffle runs a single time.
     """
-    counted = dedupe_counted(raw, by).withColumn("instant", parse_instant("timestamp"))
+    counted = dedupe_counted(raw, (*by, *settings.extra_names)).withColumn("instant", parse_instant("timestamp"))
     if materialized:
         counted = materialize(counted)
     medians = battery_median(counted, by, exact=settings.median == "exact",
@@ -155,5 +155,5 @@ def clean_readings(raw: DataFrame, settings: Settings = Settings(), by: Sequence
     """
     frame = cleaning_frame(raw, settings, by, materialized)
     cols = [F.col("capped_value").alias("value") if c == "value" else F.col(c) for c in DATA_COLUMNS]
-    extra = ["instant"] if keep_instant else []
+    extra = [*settings.extra_names, "instant"] if keep_instant else settings.extra_names
     return frame.filter(~F.col("incomplete")).select(*by, *cols, *extra)

@@ -19,6 +19,8 @@ ACCEPTED = "accepted"
 EMPTY = "empty"
 MISSING_COLUMNS = "missing_columns"
 UNREADABLE = "unreadable"
+NOT_LOADABLE = "not_loadable"
+FAILED = (UNREADABLE, MISSING_COLUMNS, NOT_LOADABLE)
 
 
 def is_discovered(path: Column, landing_dir: str) -> Column:
@@ -68,9 +70,10 @@ def file_manifest(discovered: DataFrame, readings: DataFrame, max_broadcast_rows
     """Status of each discovered file: accepted, empty, missing_columns or unreadable.
 
     Columns: ``file_path, status, row_count, missing_columns, type_mismatches`` plus the
-    listing columns ``size_bytes, modified_at, footer_columns, footer_types``.
+    listing columns ``size_bytes, modified_at, footer_columns, footer_types``. Only rows of these
+    files are counted.
     """
-    counts = rows_per_file(readings)
+    counts = rows_per_file(rows_of_files(readings, discovered, max_broadcast_rows))
     joined = discovered.join(counts, "file_path", "left")
     footer = F.col("footer_columns")
     missing = _missing_required(footer)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from agriflux.functions.timestamps import local_calendar
 from agriflux.operators.ingest import ACCEPTED
 from agriflux.operators.ledger import next_batch_id
-from agriflux.operators.rollups import DAILY_KEYS, attach_daily, daily_summary, sensor_summary
+from agriflux.operators.rollups import DAILY_KEYS, attach_daily
 from agriflux.plans.transform import ENRICHED_COLUMNS, daily_rolling, transformed_rows
 from agriflux.session import lookup_join
 from agriflux.settings import DATA_COLUMNS, SERIES_KEYS, Settings
-from agriflux.sinks.tables import overwrite_partitions, overwrite_table
+from agriflux.sinks.tables import overwrite_partitions
 
 CURATED_COLUMNS = ("batch_id", *DATA_COLUMNS, "raw_value", "anomalous_reading", "timestamp_dt", "date")
 
@@ -48,7 +48,7 @@ def curated_rows(rows: DataFrame, calibration_rules: DataFrame, range_rules: Dat
                  settings: Settings = Settings()) -> DataFrame:
     """Each batch transformed alone, without daily columns: the rows a curated partition stores."""
     out = transformed_rows(rows, calibration_rules, range_rules, settings, by=("batch_id",))
-    return out.select(*CURATED_COLUMNS)
+    return out.select(*CURATED_COLUMNS, *settings.extra_names)
 
 
 def write_curated(curated: DataFrame, path: str, replace_all: bool = False) -> None:
@@ -59,19 +59,25 @@ def write_curated(curated: DataFrame, path: str, replace_all: bool = False) -> N
         overwrite_partitions(curated, path, "batch_id")
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CURATED_SCHEMA).option("basePath", path).parquet(path).select(*CURATED_COLUMNS)
+def read_curated(spark: SparkSession, path: str, settings: Settings = Settings()) -> DataFrame:
+    schema = ", ".join([CURATED_SCHEMA, *(f"`{name}` {kind}" for name, kind in settings.extra_columns)])
+    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return rows.select(*CURATED_COLUMNS, *settings.extra_names)
 
 
-def publishable(history: DataFrame, settings: Settings = Settings(), cluster: bool = True) -> DataFrame:
-    """Curated rows with local calendar parts and the series-day means over the given history.
+def publishable(history: DataFrame, settings: Settings = Settings(), cluster: bool = True,
+                daily: DataFrame | None = None) -> DataFrame:
+    """Curated rows with local calendar parts and their series-day means.
+
+    ``daily`` holds the means; without it they are computed over the given history.
 
     With ``cluster`` the result comes out hash-clustered by ``(date, sensor_id)``, ready for
     ``publish(..., clustered=True)``.
     """
     dated = history.withColumns({k: v for k, v in local_calendar("timestamp_dt", settings.local_timezone).items()
                                  if k != "date"})
-    return attach_daily(dated, daily_rolling(dated, settings), cluster=cluster).select(*ENRICHED_COLUMNS)
+    daily = daily_rolling(dated, settings) if daily is None else daily
+    return attach_daily(dated, daily, cluster=cluster).select(*ENRICHED_COLUMNS, *settings.extra_names)
 
 
 def day_completeness(history: DataFrame) -> DataFrame:
@@ -90,19 +96,21 @@ def touched_partitions(batch: DataFrame) -> DataFrame:
 
 def partitions_to_rewrite(history: DataFrame, touched: DataFrame, settings: Settings = Settings(),
                           max_rows: int = 1_000_000) -> DataFrame:
-    """Touched partitions plus those whose rolling mean includes a touched day.
+    """Partitions of ``history`` that a change to the ``touched`` ones reaches.
 
-    A changed or new day enters the rolling means of its series' next observed days, which may
-    sit in partitions the batch itself never touched.
+    A changed, new or vanished day counts in the rolling means of its series' next observed days, which
+    may sit in partitions the batch itself never touched. ``history`` needs series and dates alone.
     """
     sensors = touched.select("sensor_id").distinct()
-    hist = lookup_join(history, sensors, "sensor_id", "left_semi", max_rows=max_rows)
-    days = hist.select(*DAILY_KEYS).distinct()
-    marked = lookup_join(days, touched.withColumn("touched", F.lit(True)), ["date", "sensor_id"], "left",
-                         max_rows=max_rows)
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("date").rowsBetween(-(settings.rolling_days - 1), 0)
-    hit = marked.withColumn("hit", F.max(F.coalesce(F.col("touched"), F.lit(False)).cast("int")).over(w))
-    return hit.filter(F.col("hit") == 1).select("date", "sensor_id").distinct()
+    days = lookup_join(history.select(*DAILY_KEYS), sensors, "sensor_id", "left_semi", max_rows=max_rows).distinct()
+    series = Window.partitionBy(*SERIES_KEYS).orderBy("date")
+    frames = days.withColumn("_first", F.coalesce(F.lag("date", settings.rolling_days - 1).over(series),
+                                                  F.lit("0001-01-01").cast("date")))
+    changes = (days.select(*SERIES_KEYS).distinct().join(touched, "sensor_id")
+               .select(*DAILY_KEYS, F.lit(None).cast("date").alias("_first"), F.col("date").alias("_changed")))
+    both = frames.withColumn("_changed", F.lit(None).cast("date")).unionByName(changes)
+    return (both.withColumn("_changed", F.max("_changed").over(series)).filter("_changed >= _first")
+            .select("date", "sensor_id").distinct())
 
 
 def rewrite_rows(history: DataFrame, partitions: DataFrame, settings: Settings = Settings(),
@@ -111,15 +119,4 @@ def rewrite_rows(history: DataFrame, partitions: DataFrame, settings: Settings =
     sensors = partitions.select("sensor_id").distinct()
     hist = lookup_join(history, sensors, "sensor_id", "left_semi", max_rows=max_rows)
     enriched = publishable(hist, settings)
-    return lookup_join(enriched, partitions, ["date", "sensor_id"], "left_semi", max_rows=max_rows) \
-        .select(*ENRICHED_COLUMNS)
-
-
-def write_summaries(history: DataFrame, daily_path: str, sensor_path: str) -> None:
-    """Replace the daily and sensor summary tables, computed over the whole curated history.
-
-    Both are aggregates with map-side partial results over the curated rows (a few large files
-    per batch), not over the many small published partitions.
-    """
-    overwrite_table(daily_summary(history), daily_path)
-    overwrite_table(sensor_summary(history), sensor_path)
+    return lookup_join(enriched, partitions, ["date", "sensor_id"], "left_semi", max_rows=max_rows)

@@ -4,6 +4,9 @@ Layout of a job folder (``root``):
 
 * ``ledger/batch_id=N``          ledger rows, seeded once from the ledger the job starts from
 * ``curated/batch_id=N``         transformed rows of each batch
+* ``parts/batch_id=N``           partial aggregates of each batch, merged into means and summaries
+* ``unpublished/batch_id=N``     partitions that a stopped run may have left out of date
+* ``epochs``                     which batch each micro-batch of a stream became
 * ``published/date=D/sensor_id=S`` enriched readings served to analysts
 * ``daily_summary``, ``sensor_summary``  summary tables over the whole history
 * ``quarantine/files/batch_id=N``  failed files with reasons (retried by the next run)
@@ -11,17 +14,18 @@ Layout of a job folder (``root``):
 * ``reports/batch_id=N``           the batch's metric CSV
 * ``rebuilds``                     when full rebuilds started and finished
 
-Every write replaces only the partitions of its own batch, and the ledger is written last,
-so a run that stops part-way is simply run again: the same files form the same batch id,
-which overwrites rather than adds, and nothing is lost or doubled. A full rebuild replaces
-history before it is done, so one that stopped is finished first by whatever run comes next. Each stage reads the
-curated copy written before it, which cuts the lineage; a lost executor recomputes from
-files, not from the start of the run.
+Every write replaces only what its own batches had, and the ledger is written last, so a run that
+stops part-way is simply run again: the same files form the same batch id, which overwrites rather
+than adds, and nothing is lost or doubled. A full rebuild replaces history before it is done, so one
+that stopped is finished first by whatever run comes next. Readings of earlier batches are read only
+for the published partitions that change. Each stage reads the copy written before it, which cuts the
+lineage; a lost executor recomputes from files, not from the start of the run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,20 +42,28 @@ from agriflux.plans.history import (
     partitions_to_rewrite,
     publishable,
     read_curated,
-    rewrite_rows,
     touched_partitions,
     write_curated,
-    write_summaries,
+)
+from agriflux.plans.partials import (
+    PARTS_SCHEMA,
+    day_parts,
+    merged_daily_summary,
+    merged_rolling,
+    merged_sensor_summary,
 )
 from agriflux.plans.transform import rows_from_cleaned
-from agriflux.session import use_utc
+from agriflux.session import lookup_join, use_utc
 from agriflux.settings import DATA_COLUMNS, Settings
 from agriflux.sinks.published import publish
-from agriflux.sinks.tables import overwrite_partitions, write_metric_csv
+from agriflux.sinks.tables import overwrite_partitions, overwrite_table, replace_batches, write_metric_csv
 
 RUN_SCHEMA = ("batch_id bigint, files_seen bigint, files_loaded bigint, files_failed bigint, "
               "files_empty bigint, rows_loaded bigint, rows_processed bigint")
 
+EPOCHS_SCHEMA = "stream string, epoch bigint, batch_id bigint"
+UNPUBLISHED_SCHEMA = "date date, sensor_id string, batch_id bigint"
+
 INCREMENTAL = "incremental"
 FULL = "full"
 RESUME = "resume"
@@ -69,6 +81,18 @@ class Layout:
     def curated(self) -> str:
         return f"{self.root}/curated"
 
+    @property
+    def parts(self) -> str:
+        return f"{self.root}/parts"
+
+    @property
+    def unpublished(self) -> str:
+        return f"{self.root}/unpublished"
+
+    @property
+    def epochs(self) -> str:
+        return f"{self.root}/epochs"
+
     @property
     def published(self) -> str:
         return f"{self.root}/published"
@@ -105,6 +129,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of the job folder, empty before its first write."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def next_batch(spark: SparkSession, layout: Layout, ledger: DataFrame) -> int:
+    """A batch id that neither the ledger nor a stream has taken."""
+    taken = ledger.select("batch_id").union(_read(spark, layout.epochs, EPOCHS_SCHEMA).select("batch_id"))
+    return taken.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
+
+
+def batch_of_epoch(spark: SparkSession, layout: Layout, stream: str, epoch: int) -> int:
+    """The batch that a stream's micro-batch became, or a new id, noted before it is used."""
+    known = _read(spark, layout.epochs, EPOCHS_SCHEMA).filter((F.col("stream") == stream) & (F.col("epoch") == epoch))
+    if found := known.first():
+        return found["batch_id"]
+    batch = next_batch(spark, layout, current_ledger(spark, layout))
+    spark.createDataFrame([(stream, epoch, batch)], EPOCHS_SCHEMA).write.mode("append").parquet(layout.epochs)
+    return batch
+
+
 def current_ledger(spark: SparkSession, layout: Layout, start: DataFrame | None = None) -> DataFrame:
     """The job folder's ledger; on first use it is seeded with ``start`` (the ledger to continue)."""
     if not _exists(spark, layout.ledger):
@@ -129,7 +179,7 @@ def _counters(files: DataFrame) -> dict:
     row = files.agg(
         F.count(F.lit(1)).alias("files_seen"),
         F.count_if(st == ingest.ACCEPTED).alias("files_loaded"),
-        F.count_if(st.isNull() | st.isin(ingest.UNREADABLE, ingest.MISSING_COLUMNS)).alias("files_failed"),
+        F.count_if(st.isNull() | st.isin(*ingest.FAILED)).alias("files_failed"),
         F.count_if(st == ingest.EMPTY).alias("files_empty"),
         F.coalesce(F.sum(F.when(st == ingest.ACCEPTED, F.col("row_count"))), F.lit(0)).alias("rows_loaded"),
     ).first()
@@ -139,23 +189,39 @@ def _counters(files: DataFrame) -> dict:
 def _failed(files: DataFrame) -> DataFrame:
     reason = (F.when(F.col("status").isNull(), F.lit("file no longer in the landing folder"))
               .when(F.col("status") == ingest.UNREADABLE, F.lit("no readable Parquet footer"))
+              .when(F.col("status") == ingest.NOT_LOADABLE, F.lit("cells or rows that cannot be read"))
               .otherwise(F.concat(F.lit("missing columns: "), F.array_join("missing_columns", ", "))))
-    return (files.filter(F.col("status").isNull() | F.col("status").isin(ingest.UNREADABLE, ingest.MISSING_COLUMNS))
+    return (files.filter(F.col("status").isNull() | F.col("status").isin(*ingest.FAILED))
             .select("file_path", F.coalesce("status", F.lit("missing_file")).alias("status"), reason.alias("reason")))
 
 
+# Checks listed files and finds their rows: the manifest of the files, and readings that include theirs.
+Loader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
 def run_batch(spark: SparkSession, readings: DataFrame, listing: DataFrame, start_ledger: DataFrame,
               calibration_rules: DataFrame, range_rules: DataFrame, root: str, landing_dir: str,
               mode: str = INCREMENTAL, settings: Settings = Settings(), commit: bool = True,
               run_start: dt.datetime | None = None) -> DataFrame:
-    """One run over the landing folder; returns one row per batch processed (none when idle).
+    """One run over a landing folder whose listing and rows are tables; see ``run_files``."""
+    def load(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return ingest.file_manifest(files, readings, settings.broadcast_rows), readings
+
+    return run_files(spark, ingest.discover_files(listing, landing_dir), load, start_ledger, calibration_rules,
+                     range_rules, root, mode, settings, commit, run_start)
+
+
+def run_files(spark: SparkSession, discovered: DataFrame, load: Loader, start_ledger: DataFrame | None,
+              calibration_rules: DataFrame, range_rules: DataFrame, root: str, mode: str = INCREMENTAL,
+              settings: Settings = Settings(), commit: bool = True, run_start: dt.datetime | None = None) -> DataFrame:
+    """One run over discovered landing files; returns one row per batch processed (none when idle).
 
     ``mode``: ``incremental`` loads accepted files the ledger lacks; ``full`` rebuilds every
     output from all accepted files as one new batch and rewrites the ledger; ``resume``
     finishes the ledger's pending batch from its recorded files. ``commit=False`` does all
     writes but leaves the ledger unchanged (a dry run; running again repeats the same batch).
     A pending batch without any loadable file is reported with zeros and committed; a rebuild
-    without one is reported and changes nothing.
+    without one is reported and changes nothing. Only the files in question are checked and read.
     """
     use_utc(spark)
     layout = Layout(root)
@@ -163,25 +229,29 @@ def run_batch(spark: SparkSession, readings: DataFrame, listing: DataFrame, star
     mode = FULL if unfinished else mode
     run_start = run_start or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger = current_ledger(spark, layout, start_ledger)
-    manifest = ingest.file_manifest(ingest.discover_files(listing, landing_dir), readings).persist()
-    next_id = ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
-
     if mode == RESUME:
-        pend = pending_rows(ledger)
-        ids = [r[0] for r in pend.select("batch_id").distinct().orderBy("batch_id").collect()]
-        plans = [(b, pend.filter(F.col("batch_id") == b).select("file_path")
-                  .join(manifest, "file_path", "left")) for b in ids]
+        wanted = pending_rows(ledger).select("file_path", "batch_id")
+        found = discovered.join(wanted.select("file_path"), "file_path", "left_semi")
     elif mode == FULL:
-        plans = [(next_id, manifest)]
+        found = discovered
     elif mode == INCREMENTAL:
-        plans = [(next_id, manifest.join(ledger.select("file_path"), "file_path", "left_anti"))]
+        found = ingest.unseen_files(discovered, ledger)
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    manifest, readings = load(found)
+    manifest = manifest.persist()
+    if mode == RESUME:
+        ids = [r[0] for r in wanted.select("batch_id").distinct().orderBy("batch_id").collect()]
+        plans = [(b, wanted.filter(F.col("batch_id") == b).select("file_path").join(manifest, "file_path", "left"))
+                 for b in ids]
+    else:
+        plans = [(next_batch(spark, layout, ledger), manifest)]
 
     results = []
     for batch_id, files in plans:
         stats = _counters(files)
         if stats["files_loaded"] == 0 and mode == INCREMENTAL:
+            replace_batches(_tagged(_failed(files), batch_id), layout.failed_files, [batch_id])
             continue
         rows = 0
         if stats["files_loaded"]:
@@ -189,7 +259,7 @@ def run_batch(spark: SparkSession, readings: DataFrame, listing: DataFrame, star
                 _note_rebuild(spark, layout, 1)
             rows = _process(spark, layout, batch_id, files, readings, calibration_rules, range_rules,
                             settings, replace_all=(mode == FULL))
-        if commit and (rows or mode != FULL):
+        if commit and (stats["files_loaded"] or mode != FULL):
             _commit(spark, layout, ledger, batch_id, files, mode, run_start)
             if mode == FULL:
                 _note_rebuild(spark, layout, -1)
@@ -199,12 +269,14 @@ def run_batch(spark: SparkSession, readings: DataFrame, listing: DataFrame, star
     return spark.createDataFrame(results, RUN_SCHEMA)
 
 
+def _tagged(df: DataFrame, batch_id: int) -> DataFrame:
+    return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def _process(spark: SparkSession, layout: Layout, batch_id: int, files: DataFrame, readings: DataFrame,
              calibration_rules: DataFrame, range_rules: DataFrame, settings: Settings,
              replace_all: bool) -> int:
-    tag = F.lit(batch_id).cast("bigint")
-    overwrite_partitions(_failed(files).withColumn("batch_id", tag), layout.failed_files, "batch_id")
-
+    replace_batches(_tagged(_failed(files), batch_id), layout.failed_files, [batch_id])
     accepted = files.filter(F.col("status") == ingest.ACCEPTED).select("file_path")
     batch = ingest.rows_of_files(readings, accepted, settings.broadcast_rows)
     return process_rows(spark, layout, batch_id, batch, calibration_rules, range_rules, settings, replace_all)
@@ -213,40 +285,87 @@ def _process(spark: SparkSession, layout: Layout, batch_id: int, files: DataFram
 def process_rows(spark: SparkSession, layout: Layout, batch_id: int, batch: DataFrame,
                  calibration_rules: DataFrame, range_rules: DataFrame, settings: Settings = Settings(),
                  replace_all: bool = False) -> int:
-    """Transform one loaded batch and publish it; returns the number of transformed rows.
+    """Transform one loaded batch and publish it; returns the number of transformed rows."""
+    done = process_batches(spark, layout, [batch_id], _tagged(batch, batch_id), calibration_rules, range_rules,
+                           settings, replace_all)
+    return done.get(batch_id, 0)
+
 
-    Quarantines unparsable rows, writes the batch's curated partition, rewrites the published
-    partitions it affects, replaces the summaries and writes the batch's metric CSV.
+def process_batches(spark: SparkSession, layout: Layout, batches: Sequence[int], rows: DataFrame,
+                    calibration_rules: DataFrame, range_rules: DataFrame, settings: Settings = Settings(),
+                    replace_all: bool = False) -> dict[int, int]:
+    """Transform loaded batches (tagged ``batch_id``), each alone, in place of what they had before.
+
+    Quarantines unparsable rows, brings all outputs up to date (see ``replace_history``) and writes each
+    batch's metric CSV. Returns the number of transformed rows of each batch that has any.
     """
-    tag = F.lit(batch_id).cast("bigint")
-    batch = batch.withColumn("batch_id", tag)
-    cleaned = clean_readings(batch, settings, by=("batch_id",), keep_instant=True)
-    overwrite_partitions(bad_timestamp_rows(cleaned).select("batch_id", *DATA_COLUMNS), layout.bad_rows, "batch_id")
+    cleaned = clean_readings(rows, settings, by=("batch_id",), keep_instant=True)
+    replace_batches(bad_timestamp_rows(cleaned).select("batch_id", *DATA_COLUMNS, *settings.extra_names),
+                    layout.bad_rows, batches)
     curated = rows_from_cleaned(cleaned, calibration_rules, range_rules, settings, by=("batch_id",))
-    earlier = None
-    if not replace_all and _exists(spark, layout.curated):
-        earlier = touched_partitions(read_curated(spark, layout.curated).filter(F.col("batch_id") == tag)).checkpoint()
-    write_curated(curated.select(*CURATED_COLUMNS), layout.curated, replace_all=replace_all)
-
-    history = read_curated(spark, layout.curated)
-    mine = history.filter(F.col("batch_id") == tag)
-    touched = touched_partitions(mine)
-    if earlier is not None and earlier.limit(1).count():
-        # an earlier attempt at this batch may have published days that now have no rows at all;
-        # only a full rewrite removes those
-        left = touched_partitions(history.join(earlier, ["date", "sensor_id"], "left_semi"))
-        replace_all = earlier.join(left, ["date", "sensor_id"], "left_anti").limit(1).count() > 0
-        touched = touched.union(earlier).distinct()
+    replace_history(spark, layout, batches, curated.select(*CURATED_COLUMNS, *settings.extra_names), settings, replace_all)
+    mine = read_curated(spark, layout.curated, settings)
+    for batch_id in batches:
+        write_metric_csv(quality_metrics(mine.filter(F.col("batch_id") == batch_id)), layout.report(batch_id))
+    counts = _read(spark, layout.parts, PARTS_SCHEMA).filter(F.col("batch_id").isin(*batches))
+    return dict(counts.groupBy("batch_id").agg(F.sum("records")).collect())
+
+
+def replace_history(spark: SparkSession, layout: Layout, batches: Sequence[int], curated: DataFrame,
+                    settings: Settings = Settings(), replace_all: bool = False) -> None:
+    """Put transformed rows in place of those that ``batches`` had, and bring all outputs up to date.
+
+    Republishes the partitions that their old or new rows touch and later days whose rolling means
+    change, and refreshes both summaries from partial aggregates. The partitions of the old rows are
+    noted before anything is replaced, so that a retry after a stop still mends them. ``replace_all``
+    drops all other batches. ``curated`` may read the history that it replaces.
+    """
     if replace_all:
-        publish(publishable(history, settings), layout.published, settings.partition_columns,
-                replace_all=True, clustered=True)
+        write_curated(curated, layout.curated, replace_all=True)
+        day_parts(read_curated(spark, layout.curated, settings)).write.mode("overwrite").partitionBy("batch_id").parquet(layout.parts)
     else:
-        parts = partitions_to_rewrite(history, touched, settings, settings.broadcast_rows)
-        publish(rewrite_rows(history, parts, settings, settings.broadcast_rows), layout.published,
+        mine = F.col("batch_id").isin(*batches)
+        (_read(spark, layout.parts, PARTS_SCHEMA).filter(mine).select("date", "sensor_id", "batch_id").distinct()
+         .write.mode("append").partitionBy("batch_id").parquet(layout.unpublished))
+        replace_batches(curated, layout.curated, batches)
+        replace_batches(day_parts(read_curated(spark, layout.curated, settings).filter(mine)), layout.parts, batches)
+    history, parts = read_curated(spark, layout.curated, settings), _read(spark, layout.parts, PARTS_SCHEMA)
+    if replace_all:
+        publish(publishable(history, settings, daily=merged_rolling(parts, settings)), layout.published,
+                settings.partition_columns, replace_all=True, clustered=True)
+    else:
+        touched = (touched_partitions(parts.filter(mine))
+                   .union(touched_partitions(_read(spark, layout.unpublished, UNPUBLISHED_SCHEMA).filter(mine)))
+                   .distinct().checkpoint())
+        republish(layout, history, parts, touched, settings)
+    overwrite_table(merged_daily_summary(parts), layout.daily_summary)
+    overwrite_table(merged_sensor_summary(parts), layout.sensor_summary)
+    for batch_id in batches:
+        overwrite_table(spark.createDataFrame([], "date date, sensor_id string"), f"{layout.unpublished}/batch_id={batch_id}")
+
+
+def republish(layout: Layout, history: DataFrame, parts: DataFrame, touched: DataFrame, settings: Settings) -> None:
+    """Rewrite the published partitions that a change to the ``touched`` ones reaches.
+
+    Means come from the partial aggregates of the touched sensors, rows from the rewritten partitions
+    alone. A partition without rows is dropped with a rewrite of its date.
+    """
+    most, keys = settings.broadcast_rows, ["date", "sensor_id"]
+    sensors = lookup_join(parts, touched.select("sensor_id").distinct(), "sensor_id", "left_semi", max_rows=most)
+    changed = partitions_to_rewrite(sensors, touched, settings, most).checkpoint()
+    first, last = changed.agg(F.min("date"), F.max("date")).first()
+    if first is not None:
+        rows = lookup_join(history.filter(F.col("date").between(first, last)), changed, keys, "left_semi", max_rows=most)
+        publish(publishable(rows, settings, daily=merged_rolling(sensors, settings)), layout.published,
                 settings.partition_columns, clustered=True)
-    write_summaries(history, layout.daily_summary, layout.sensor_summary)
-    write_metric_csv(quality_metrics(mine), layout.report(batch_id))
-    return mine.count()
+    emptied = [r["date"] for r in touched.join(parts, keys, "left_anti").select("date").distinct().collect()]
+    if emptied and tuple(settings.partition_columns) != ("date", "sensor_id"):
+        publish(publishable(history, settings, daily=merged_rolling(parts, settings)), layout.published,
+                settings.partition_columns, replace_all=True, clustered=True)
+        return
+    for date in emptied:
+        rows = publishable(history.filter(F.col("date") == date), settings, daily=merged_rolling(parts, settings))
+        publish(rows.drop("date"), f"{layout.published}/date={date}", ["sensor_id"], replace_all=True)
 
 
 def _commit(spark: SparkSession, layout: Layout, ledger: DataFrame, batch_id: int, files: DataFrame,

@@ -34,7 +34,7 @@ def rows_from_cleaned(cleaned: DataFrame, calibration_rules: DataFrame, range_ru
     local = localize_time(cleaned, settings.local_timezone)
     calibrated = calibrate(local, calibration_rules, max_rows=settings.broadcast_rows)
     flagged = flag_anomalies(calibrated, range_rules, max_rows=settings.broadcast_rows)
-    return calendar_columns(flagged, settings.local_timezone).select(*by, *ROW_COLUMNS)
+    return calendar_columns(flagged, settings.local_timezone).select(*by, *ROW_COLUMNS, *settings.extra_names)
 
 
 def transformed_rows(raw: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame,
@@ -59,7 +59,8 @@ def with_daily(rows: DataFrame, settings: Settings = Settings(), extra: Sequence
     """
     if materialized:
         rows = materialize(rows)
-    return attach_daily(rows, daily_rolling(rows, settings), cluster=cluster).select(*extra, *ENRICHED_COLUMNS)
+    return attach_daily(rows, daily_rolling(rows, settings), cluster=cluster).select(
+        *extra, *ENRICHED_COLUMNS, *settings.extra_names)
 
 
 def enriched_readings(raw: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame,

@@ -61,6 +61,8 @@ class Settings:
     ``on_bad_timestamp`` ``"drop"`` sets unparsable rows aside; ``"raise"`` fails the run.
     ``broadcast_rows``   largest lookup table (rows) that is shipped to every task.
     ``partition_columns`` directory layout of the published readings.
+    ``extra_columns``    further columns of the readings, as (name, type) pairs: they take part in
+                         deduplication and reach every output, after the standard columns.
     """
 
     local_timezone: str = "Asia/Kolkata"
@@ -72,9 +74,14 @@ class Settings:
     on_bad_timestamp: str = "drop"
     broadcast_rows: int = 1_000_000
     partition_columns: tuple = ("date", "sensor_id")
+    extra_columns: tuple = ()
     calibration: dict = field(default_factory=lambda: dict(DEFAULT_CALIBRATION))
     ranges: dict = field(default_factory=lambda: dict(DEFAULT_RANGES))
 
+    @property
+    def extra_names(self) -> tuple[str, ...]:
+        return tuple(name for name, _ in self.extra_columns)
+
     def __post_init__(self):
         if self.low_outliers not in ("symmetric", "upper"):
             raise ValueError("low_outliers must be 'symmetric' or 'upper'")

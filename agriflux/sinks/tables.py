@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -19,6 +21,16 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_columns: str) -> N
      .parquet(path))
 
 
+def replace_batches(df: DataFrame, path: str, batches: Sequence[int], key: str = "batch_id") -> None:
+    """Replace what the table holds of the given batches; one without rows in ``df`` keeps none."""
+    if len(batches) == 1:
+        overwrite_table(df.drop(key), f"{path}/{key}={batches[0]}")
+        return
+    for batch in batches:
+        overwrite_table(df.limit(0).drop(key), f"{path}/{key}={batch}")
+    overwrite_partitions(df, path, key)
+
+
 def write_metric_csv(metrics: DataFrame, path: str) -> None:
     """One CSV file with header ``metric,value`` and no index column; the table is small.
 

@@ -23,7 +23,7 @@ from agriflux.operators.ledger import COMMITTED, ledger_rows
 from agriflux.plans import pipeline
 from agriflux.settings import Settings
 from agriflux.sources.landing import read_landing_rows, with_footers
-from agriflux.sinks.tables import overwrite_partitions
+from agriflux.sinks.tables import overwrite_partitions, replace_batches
 
 # Finds the listing rows and the readings of a micro-batch's files.
 Loader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -76,29 +76,29 @@ def read_file_summaries(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 def publishing_stream(files: DataFrame, calibration_rules: DataFrame, range_rules: DataFrame, root: str,
-                      checkpoint_path: str, first_batch_id: int, settings: Settings = Settings(),
+                      checkpoint_path: str, start_ledger: DataFrame | None = None, settings: Settings = Settings(),
                       load: Loader = load_arrivals, available_now: bool = True) -> StreamingQuery:
     """Clean, enrich and publish each micro-batch of newly arrived files as its own batch.
 
-    Micro-batch ``epoch`` becomes batch ``first_batch_id + epoch`` in the job folder ``root``
-    (the layout of ``agriflux.plans.pipeline``): curated rows, published partitions and
-    summaries are rewritten as in a scheduled run, and the files are recorded in the ledger
-    last. A replayed epoch rewrites the same partitions.
+    The job folder ``root`` has the layout of ``agriflux.plans.pipeline`` and may serve scheduled runs
+    as well. A micro-batch takes the next free batch id, noted before it is used, so a replay rewrites
+    the same batch and no other run takes its id. Files that the ledger records under another batch
+    are left out. Curated rows, published partitions and summaries are brought up to date as in a
+    scheduled run, and the files are recorded in the ledger last. ``start_ledger`` is the ledger
+    that a new job folder continues.
     """
     layout = pipeline.Layout(root)
+    pipeline.current_ledger(files.sparkSession, layout, start_ledger)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch_id = first_batch_id + epoch
-        accepted = _accepted_rows(batch, load)
-        if accepted.limit(1).count() == 0:
-            return
-        accepted = accepted.persist()
-        pipeline.process_rows(spark, layout, batch_id, accepted.drop("file_path"), calibration_rules,
-                              range_rules, settings)
+        batch_id = pipeline.batch_of_epoch(spark, layout, checkpoint_path, epoch)
+        others = pipeline.current_ledger(spark, layout).filter(F.col("batch_id") != batch_id).select("file_path")
+        accepted = _accepted_rows(batch, load).join(others, "file_path", "left_anti").persist()
         loaded = accepted.select("file_path").distinct()
+        pipeline.process_rows(spark, layout, batch_id, accepted, calibration_rules, range_rules, settings)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        overwrite_partitions(ledger_rows(loaded, batch_id, COMMITTED, stamp), layout.ledger, "batch_id")
+        replace_batches(ledger_rows(loaded, batch_id, COMMITTED, stamp), layout.ledger, [batch_id])
         accepted.unpersist()
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
