@@ -16,7 +16,7 @@ from agriflux.jobs.common import LANDING_DIR, SETTINGS, tables
 from agriflux.jobs.ingest import INGEST_MANIFEST_SQL
 from agriflux.jobs.transform import rolling_sql, transform_sql
 from agriflux.operators import ingest, ledger, quality, rollups
-from agriflux.plans import history, pipeline
+from agriflux.plans import history, pipeline, repair
 from agriflux.plans.transform import ENRICHED_COLUMNS, daily_rolling
 from agriflux.session import new_run_dir
 from agriflux.sinks.published import publish, read_published
@@ -159,6 +159,43 @@ UNION ALL SELECT file_path, batch_id, 'pending' FROM j WHERE state = 'pending'
 """
 
 
+_REWRITTEN_SQL = """
+SELECT g.file_path, g.batch_id FROM ingest_ledger g JOIN landing_files l USING (file_path)
+WHERE g.state = 'committed' AND l.modified_at > g.processed_at
+"""
+
+# Accepted files of the batches that loaded an older version of some file.
+_REDONE_FILES_SQL = f"""
+SELECT g.file_path, g.batch_id, m.row_count FROM ingest_ledger g JOIN ({INGEST_MANIFEST_SQL}) m USING (file_path)
+WHERE m.status = 'accepted' AND g.batch_id IN (SELECT batch_id FROM ({_REWRITTEN_SQL}))
+"""
+
+_REDONE_ROWS = transform_sql(cleaning_sql(f"(SELECT a.batch_id, r.* FROM readings r JOIN ({_REDONE_FILES_SQL}) a "
+                                          f"USING (file_path)) AS batch_rows", "batch_id")["clean"], "batch_id")
+
+RELOAD_REWRITTEN_FILES_SQL = f"""
+WITH w AS (SELECT batch_id, count(*) AS files_rewritten FROM ({_REWRITTEN_SQL}) GROUP BY batch_id),
+f AS (SELECT batch_id, count(*) AS files_loaded, CAST(sum(row_count) AS BIGINT) AS rows_loaded
+      FROM ({_REDONE_FILES_SQL}) GROUP BY batch_id),
+n AS (SELECT batch_id, count(*) AS rows_processed FROM ({_REDONE_ROWS["rows"]}) GROUP BY batch_id)
+SELECT batch_id, files_rewritten, coalesce(files_loaded, 0) AS files_loaded, coalesce(rows_loaded, 0) AS rows_loaded,
+       coalesce(rows_processed, 0) AS rows_processed
+FROM w LEFT JOIN f USING (batch_id) LEFT JOIN n USING (batch_id)
+"""
+
+RECALIBRATE_HISTORY_SQL = f"""
+WITH h AS (
+  SELECT h.reading_type, h.raw_value AS before, coalesce(h.raw_value * c.mult + c.off, h.raw_value) AS after, min_value, max_value
+  FROM ({_HISTORY["rows"]}) h LEFT JOIN calibration_rules c USING (reading_type) LEFT JOIN range_rules g USING (reading_type)
+),
+f AS (SELECT *, coalesce(before < min_value OR before > max_value, false) AS was,
+             coalesce(after < min_value OR after > max_value, false) AS now FROM h)
+SELECT reading_type, count(*) AS record_count, avg(before) AS old_avg, avg(after) AS new_avg,
+       count(*) FILTER (WHERE now AND NOT was) AS newly_flagged, count(*) FILTER (WHERE was AND NOT now) AS newly_cleared
+FROM f GROUP BY reading_type
+"""
+
+
 def _run(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     t = tables(spark, tables_dir)
     root = new_run_dir(spark, f"run-{mode}")
@@ -286,3 +323,30 @@ def late_file_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
             clustered=True)
     rewritten = read_published(spark, published_path).join(parts, ["date", "sensor_id"], "left_semi")
     return rewritten.select(*ENRICHED_COLUMNS)
+
+
+def reload_rewritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the recorded batches, then redo those that loaded an older version of a file; one row per redone batch."""
+    t = tables(spark, tables_dir)
+    root = new_run_dir(spark, "reload")
+    layout = pipeline.Layout(root)
+    pipeline.current_ledger(spark, layout, t.ledger)
+    recorded = _curated_all(spark, tables_dir).filter(F.col("batch_id") != ledger.next_batch_id(t.ledger))
+    history.write_curated(recorded, layout.curated, replace_all=True)
+    pipeline.publish_all(spark, layout, SETTINGS)
+    return repair.reload_rewritten(
+        spark, t.listing, ingest.discover_files(t.listing, LANDING_DIR),
+        lambda files: (ingest.file_manifest(files, t.readings, SETTINGS.broadcast_rows), t.readings),
+        t.calibration_rules, t.range_rules, root, SETTINGS)
+
+
+def recalibrate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all batches uncalibrated, then apply the calibration rules; what that changes, per reading type."""
+    t = tables(spark, tables_dir)
+    root = new_run_dir(spark, "recalibrate")
+    layout = pipeline.Layout(root)
+    rows = history.rows_with_batch(t.readings, _assignment(spark, tables_dir), SETTINGS.broadcast_rows)
+    uncalibrated = history.curated_rows(rows, t.calibration_rules.limit(0), t.range_rules, SETTINGS)
+    history.write_curated(uncalibrated, layout.curated, replace_all=True)
+    pipeline.publish_all(spark, layout, SETTINGS)
+    return repair.recalibrate(spark, t.calibration_rules, t.range_rules, root, SETTINGS)

@@ -73,7 +73,11 @@ def file_manifest(discovered: DataFrame, readings: DataFrame, max_broadcast_rows
     listing columns ``size_bytes, modified_at, footer_columns, footer_types``. Only rows of these
     files are counted.
     """
-    counts = rows_per_file(rows_of_files(readings, discovered, max_broadcast_rows))
+    return manifest_of(discovered, rows_per_file(rows_of_files(readings, discovered, max_broadcast_rows)))
+
+
+def manifest_of(discovered: DataFrame, counts: DataFrame) -> DataFrame:
+    """``file_manifest`` from known row counts (``file_path, row_count``)."""
     joined = discovered.join(counts, "file_path", "left")
     footer = F.col("footer_columns")
     missing = _missing_required(footer)

@@ -129,7 +129,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table of the job folder, empty before its first write."""
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -141,13 +141,13 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def next_batch(spark: SparkSession, layout: Layout, ledger: DataFrame) -> int:
     """A batch id that neither the ledger nor a stream has taken."""
-    taken = ledger.select("batch_id").union(_read(spark, layout.epochs, EPOCHS_SCHEMA).select("batch_id"))
+    taken = ledger.select("batch_id").union(read_rows(spark, layout.epochs, EPOCHS_SCHEMA).select("batch_id"))
     return taken.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
 
 
 def batch_of_epoch(spark: SparkSession, layout: Layout, stream: str, epoch: int) -> int:
     """The batch that a stream's micro-batch became, or a new id, noted before it is used."""
-    known = _read(spark, layout.epochs, EPOCHS_SCHEMA).filter((F.col("stream") == stream) & (F.col("epoch") == epoch))
+    known = read_rows(spark, layout.epochs, EPOCHS_SCHEMA).filter((F.col("stream") == stream) & (F.col("epoch") == epoch))
     if found := known.first():
         return found["batch_id"]
     batch = next_batch(spark, layout, current_ledger(spark, layout))
@@ -307,7 +307,7 @@ def process_batches(spark: SparkSession, layout: Layout, batches: Sequence[int],
     mine = read_curated(spark, layout.curated, settings)
     for batch_id in batches:
         write_metric_csv(quality_metrics(mine.filter(F.col("batch_id") == batch_id)), layout.report(batch_id))
-    counts = _read(spark, layout.parts, PARTS_SCHEMA).filter(F.col("batch_id").isin(*batches))
+    counts = read_rows(spark, layout.parts, PARTS_SCHEMA).filter(F.col("batch_id").isin(*batches))
     return dict(counts.groupBy("batch_id").agg(F.sum("records")).collect())
 
 
@@ -318,32 +318,44 @@ def replace_history(spark: SparkSession, layout: Layout, batches: Sequence[int],
     Republishes the partitions that their old or new rows touch and later days whose rolling means
     change, and refreshes both summaries from partial aggregates. The partitions of the old rows are
     noted before anything is replaced, so that a retry after a stop still mends them. ``replace_all``
-    drops all other batches. ``curated`` may read the history that it replaces.
+    drops all other batches.
     """
     if replace_all:
         write_curated(curated, layout.curated, replace_all=True)
-        day_parts(read_curated(spark, layout.curated, settings)).write.mode("overwrite").partitionBy("batch_id").parquet(layout.parts)
-    else:
-        mine = F.col("batch_id").isin(*batches)
-        (_read(spark, layout.parts, PARTS_SCHEMA).filter(mine).select("date", "sensor_id", "batch_id").distinct()
-         .write.mode("append").partitionBy("batch_id").parquet(layout.unpublished))
-        replace_batches(curated, layout.curated, batches)
-        replace_batches(day_parts(read_curated(spark, layout.curated, settings).filter(mine)), layout.parts, batches)
-    history, parts = read_curated(spark, layout.curated, settings), _read(spark, layout.parts, PARTS_SCHEMA)
-    if replace_all:
-        publish(publishable(history, settings, daily=merged_rolling(parts, settings)), layout.published,
-                settings.partition_columns, replace_all=True, clustered=True)
-    else:
-        touched = (touched_partitions(parts.filter(mine))
-                   .union(touched_partitions(_read(spark, layout.unpublished, UNPUBLISHED_SCHEMA).filter(mine)))
-                   .distinct().checkpoint())
-        republish(layout, history, parts, touched, settings)
-    overwrite_table(merged_daily_summary(parts), layout.daily_summary)
-    overwrite_table(merged_sensor_summary(parts), layout.sensor_summary)
+        publish_all(spark, layout, settings)
+        return
+    mine = F.col("batch_id").isin(*batches)
+    (read_rows(spark, layout.parts, PARTS_SCHEMA).filter(mine).select("date", "sensor_id", "batch_id").distinct()
+     .write.mode("append").partitionBy("batch_id").parquet(layout.unpublished))
+    replace_batches(curated, layout.curated, batches)
+    history = read_curated(spark, layout.curated, settings)
+    replace_batches(day_parts(history.filter(mine)), layout.parts, batches)
+    history, parts = read_curated(spark, layout.curated, settings), read_rows(spark, layout.parts, PARTS_SCHEMA)
+    touched = (touched_partitions(parts.filter(mine))
+               .union(touched_partitions(read_rows(spark, layout.unpublished, UNPUBLISHED_SCHEMA).filter(mine)))
+               .distinct().checkpoint())
+    republish(layout, history, parts, touched, settings)
+    write_summaries(layout, parts)
     for batch_id in batches:
         overwrite_table(spark.createDataFrame([], "date date, sensor_id string"), f"{layout.unpublished}/batch_id={batch_id}")
 
 
+def publish_all(spark: SparkSession, layout: Layout, settings: Settings = Settings()) -> None:
+    """Make every output anew from the curated history."""
+    history = read_curated(spark, layout.curated, settings)
+    day_parts(history).write.mode("overwrite").partitionBy("batch_id").parquet(layout.parts)
+    parts = read_rows(spark, layout.parts, PARTS_SCHEMA)
+    publish(publishable(history, settings, daily=merged_rolling(parts, settings)), layout.published,
+            settings.partition_columns, replace_all=True, clustered=True)
+    write_summaries(layout, parts)
+
+
+def write_summaries(layout: Layout, parts: DataFrame) -> None:
+    """Replace both summary tables, merged from the partial aggregates of all batches."""
+    overwrite_table(merged_daily_summary(parts), layout.daily_summary)
+    overwrite_table(merged_sensor_summary(parts), layout.sensor_summary)
+
+
 def republish(layout: Layout, history: DataFrame, parts: DataFrame, touched: DataFrame, settings: Settings) -> None:
     """Rewrite the published partitions that a change to the ``touched`` ones reaches.
 

@@ -22,10 +22,10 @@ from agriflux.operators import ingest
 from agriflux.operators.ledger import COMMITTED, ledger_rows
 from agriflux.plans import pipeline
 from agriflux.settings import Settings
-from agriflux.sources.landing import read_landing_rows, with_footers
+from agriflux.sources.landing import load_landing, with_footers
 from agriflux.sinks.tables import overwrite_partitions, replace_batches
 
-# Finds the listing rows and the readings of a micro-batch's files.
+# Checks a micro-batch's files and finds their rows: their manifest, and readings that include theirs.
 Loader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 ENTRY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -40,16 +40,23 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def load_arrivals(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Footers of the arrived files, and the rows of those with all required columns."""
-    listing = with_footers(files).persist()
-    complete = ingest.with_required_columns(listing)
-    return listing, read_landing_rows(files.sparkSession, complete)
+    """Manifest of the arrived files, and the rows of those with all required columns."""
+    return load_landing(with_footers(files).persist())
+
+
+def from_readings(listing: DataFrame, readings: DataFrame) -> Loader:
+    """A loader for arrivals whose listing and rows are tables."""
+    def load(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        listed = listing.join(files, "file_path", "left_semi")
+        return ingest.file_manifest(listed, readings), readings
+
+    return load
 
 
 def _accepted_rows(files: DataFrame, load: Loader) -> DataFrame:
     """Rows of the micro-batch's files that pass the schema gate of their footers."""
-    listing, rows = load(files)
-    return ingest.load_batch(rows, ingest.file_manifest(listing, rows))
+    manifest, rows = load(files)
+    return ingest.load_batch(rows, manifest)
 
 
 def file_summary_stream(files: DataFrame, sink_path: str, checkpoint_path: str, load: Loader = load_arrivals,

@@ -92,3 +92,48 @@ def test_stream_takes_late_files_of_every_column_type(spark, scratch_dir):
     upload("micros.parquet", pa.array([1751551509999999], pa.timestamp("us")), [1.0])
     assert follow() == {"text.parquet": "2024-01-01 00:00:00", "whole numbers.parquet": "2024-01-02 00:00:00",
                         "nanos.parquet": "2025-07-03 14:05:09.999999999", "micros.parquet": "2025-07-03 14:05:09.999999"}
+
+
+def test_folder_is_published_in_one_call(spark, landing, scratch_dir):
+    from agriflux.plans import pipeline
+    from agriflux.plans.landing import published_readings, run_landing_folder
+    from agriflux.settings import Settings
+    from agriflux.sources.tables import rules_from_settings
+
+    def upload(name, value, **more):
+        pq.write_table(pa.table({"sensor_id": ["S1"], "timestamp": ["2024-01-05 00:00:00"], "reading_type": ["ph"],
+                                 "value": value, "battery_level": [1.0], **more}), os.path.join(landing, name))
+
+    upload("text.parquet", ["high"])
+    upload("number as text.parquet", ["6.5"], Site=["north"], floor=[2])
+    upload("again.parquet", [6.5], site=["south"], date=["clashes"])
+    upload("repeat.parquet", [6.5], site=["south"])
+    whole = os.path.join(landing, "cut short.parquet")
+    pq.write_table(pa.table({"sensor_id": ["S2"] * 5000, "timestamp": [f"{n}" for n in range(5000)], "reading_type": ["t"] * 5000,
+                             "value": [1.0] * 5000, "battery_level": [1.0] * 5000}), whole, compression="none", use_dictionary=False)
+    with open(whole, "r+b") as file:  # made-up damage in the middle of the data; the footer stays readable
+        file.seek(20)
+        file.write(b"\xff" * 50_000)
+    root, rules = os.path.join(scratch_dir, "job"), rules_from_settings(spark, Settings())
+    [run] = run_landing_folder(spark, landing, *rules, root).collect()
+    assert (run.files_loaded, run.files_failed, run.files_empty, run.rows_processed) == (5, 4, 1, 5)
+    rows = published_readings(spark, root)
+    assert rows.columns[-2:] == ["Site", "floor"] or rows.columns[-2:] == ["site", "floor"] or rows.columns[-2:] == ["floor", "site"]
+    assert {(r.sensor_id, r.value, r.site, r.floor) for r in rows.selectExpr("sensor_id", "value", "site", "floor").collect()} == {
+        ("S1", 6.5, "north", 2), ("S1", 6.5, "south", None), ("a/b", 1.0, None, None), ("007", 2.0, None, None), ("x", 7.0, None, None)}
+    failed = {os.path.basename(r.file_path): r.status for r in spark.read.parquet(pipeline.Layout(root).failed_files).collect()}
+    assert failed == {"text.parquet": "not_loadable", "cut short.parquet": "not_loadable", "junk.parquet": "unreadable",
+                      "nobattery.parquet": "missing_columns"}
+    upload("text.parquet", ["7.5"], site=["east"])
+    [again] = run_landing_folder(spark, landing, *rules, root).collect()
+    assert (again.batch_id, again.files_loaded, again.rows_processed) == (2, 1, 1)
+    assert published_readings(spark, root).filter("site = 'east' and value = 7.5").count() == 1
+
+
+def test_missing_folder_is_an_empty_batch(spark, scratch_dir):
+    from agriflux.plans.landing import published_readings, run_landing_folder
+    from agriflux.settings import Settings
+    from agriflux.sources.tables import rules_from_settings
+    root = os.path.join(scratch_dir, "job")
+    assert run_landing_folder(spark, f"{scratch_dir}/nowhere", *rules_from_settings(spark, Settings()), root).collect() == []
+    assert published_readings(spark, root).count() == 0

@@ -67,6 +67,8 @@ RUNS = [
     (runs.incremental_run, runs.INCREMENTAL_RUN_SQL),
     (runs.full_rebuild_run, runs.FULL_REBUILD_RUN_SQL),
     (runs.resume_pending_batch, runs.RESUME_PENDING_BATCH_SQL),
+    (runs.reload_rewritten_files, runs.RELOAD_REWRITTEN_FILES_SQL),
+    (runs.recalibrate_history, runs.RECALIBRATE_HISTORY_SQL),
 ]
 
 
