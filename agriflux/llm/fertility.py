@@ -19,7 +19,7 @@ VERDICT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
-# Characters encoded at once; a cut adds a token at most.
+# Characters encoded at once, up to the next space; words longer than that are cut.
 STRETCH = 1_000_000
 
 
@@ -72,8 +72,12 @@ def token_counts(text: str, path: str) -> np.ndarray:
     """How often each id of the vocabulary occurs in the whole text."""
     model, _ = vocabulary_model(path)
     counts = np.zeros(model.vocab_size(), np.int64)
-    for at in range(0, len(text), STRETCH):
-        counts += np.bincount(model.encode(text[at:at + STRETCH], num_threads=1), minlength=len(counts))
+    start = 0
+    while start < len(text):
+        space = text.find(" ", start + STRETCH, start + 2 * STRETCH)
+        end = space if space >= 0 else start + STRETCH if len(text) > start + 2 * STRETCH else len(text)
+        counts += np.bincount(model.encode(text[start:end], num_threads=1), minlength=len(counts))
+        start = end + (space >= 0)  # the vocabulary puts a space before each stretch itself
     return counts
 
 

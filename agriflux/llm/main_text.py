@@ -9,10 +9,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Raw text up to its end tag, a comment or declaration, or a tag with its name and attributes.
+# Raw text up to its end tag, a comment or declaration, or a tag with its name and attributes. Quotes
+# count only after an equals sign, and a tag ends before the next one at the latest, so that damaged
+# pages take no longer than others.
 _MARKUP = re.compile(
-    r"<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    r"<(script|style|noscript|template|textarea|title|svg|iframe)\b[^<>]*+>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^<>]*+>"
+    r"|<(/?)([a-z][a-z0-9-]*+)((?:[^<>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>", re.I | re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
 
@@ -22,7 +24,10 @@ ASIDE_TAGS = frozenset("nav header footer aside form button select dialog menu".
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsored promo banner cookie cookies consent notice popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary header footer contentinfo search "
-    "comment comments disqus replies related share social newsletter subscribe".split())
+    "comment comments disqus replies related share social newsletter subscribe gdpr paywall privacy signup toast".split())
+# Elements that are mostly text themselves: only a whole name marks them, as a story may well have
+# paragraphs called share-price.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption a b em i span strong".split())
 # Elements that do not end the block of text around them.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -36,7 +41,8 @@ WINDOW, SURGE = 3, 80
 def is_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE_TAGS:
         return True
-    names = {part for found in _NAMED.findall(attributes) for part in _NAME_PART.findall("".join(found).lower())}
+    split = str.split if tag in TEXT_TAGS else _NAME_PART.findall
+    names = {part for found in _NAMED.findall(attributes) for part in split("".join(found).lower())}
     return bool(names & ({"comment", "comments"} if tag == "article" else ASIDE_NAMES)) and (
         tag == "article" or tag not in PAGE_TAGS)
 

@@ -1,7 +1,7 @@
 """Log probabilities of documents under an interpolated bigram model of the whole corpus.
 
-The model is as large as the corpus, so no task ever holds it. Documents are read in chunks of some
-million tokens. A chunk asks for the corpus counts of its distinct n-grams; the requests are dealt
+The model is as large as the corpus, so no task ever holds it. Documents are read in chunks of half
+a million tokens. A chunk asks for the corpus counts of its distinct n-grams; the requests are dealt
 by n-gram to tasks that add the counts up and answer every chunk. Each n-gram of a chunk travels
 once, however often it occurs, and frequent n-grams make no hot keys.
 """
@@ -22,7 +22,9 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from agriflux.llm.simhash import word_stretches
 from agriflux.session import materialize
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 500_000
+# Tokens for which a task adds up the counts of n-grams.
+PART_TOKENS = 4_000_000
 SINGLE, PAIR = 1, 2
 END, START = np.uint64(1), np.uint64(2)
 CONTEXT_BUCKETS = 40
@@ -216,7 +218,7 @@ def score_documents(df: DataFrame, training: Column, key: str = "doc_id", text:
     tokens, all_tokens = chunks.agg(F.coalesce(F.sum("training_tokens"), F.lit(0)),
                                     F.coalesce(F.sum("tokens"), F.lit(0))).first()
     documents = df.filter(training).count()
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), all_tokens // CHUNK_TOKENS)
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), all_tokens // PART_TOKENS)
     answers = materialize(gather_counts(chunks, parts))
     known = answers.filter(F.col("kind") == SINGLE).agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     weights = learn_mixture(chunks, answers, tokens, documents, known)

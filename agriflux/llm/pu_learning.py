@@ -84,8 +84,12 @@ def fit_rows(rows: np.ndarray | Presence, known: np.ndarray, prior: float, steps
 
 def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 5) -> DataFrame:
     """About ``rows`` rows, chosen by a hash of their key so that any rerun takes the same ones."""
-    share = min(1.0, rows / max(df.count(), 1))
-    return df.filter(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df.filter(F.xxhash64(F.lit(seed), key) < F.lit(sample_threshold(rows, df.count())))
+
+
+def sample_threshold(rows: int, of: int) -> int:
+    """The value below which ``rows`` in ``of`` hashes of 64 bits fall."""
+    return -2 ** 63 + min(rows * 2 ** 64 // max(of, 1), 2 ** 64 - 1)
 
 
 def training_sample(df: DataFrame, labels: DataFrame, label: str, trusted: Column, rows: int,

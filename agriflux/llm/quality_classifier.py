@@ -65,16 +65,16 @@ def measured(text: Column) -> Column:
 def train(df: DataFrame, labels: DataFrame, trusted: Column, rows: int = 20_000, label: str = "quality") -> QualityModel:
     """Learn from bounded samples of about ``rows`` good and ``rows`` unlabelled texts.
 
-    See ``pu_learning`` for the samples, the prior and the risk. Without any trusted positive, every
-    text scores near the prior.
+    See ``pu_learning`` for the samples, the prior and the risk. Without any trusted positive, or without
+    documents, every text scores near the prior.
     """
     sample, prior = training_sample(df, labels, label, trusted, rows)
     taken = sample.select("positive", measured(F.col("text")).alias("measures")).toPandas()
-    table = np.array(taken["measures"].tolist(), float).reshape(len(taken), -1)
-    if not len(table):
+    if taken.empty:
         width = len(measures(""))
         return QualityModel(np.zeros(width), np.ones(width),
                             LinearModel(np.zeros(3 * width), float(np.log(prior / (1 - prior)))))
+    table = np.array(taken["measures"].tolist(), float)
     good = taken["positive"].to_numpy(bool)
     usual = table[good] if good.any() else table
     low, high = np.quantile(usual, [0.02, 0.98], axis=0)

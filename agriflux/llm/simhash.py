@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,12 +34,18 @@ def word_stretches(text: str, overlap: int) -> Iterator[list[bytes]]:
 
 def fingerprint(text: str, width: int) -> int:
     """64-bit SimHash: a bit is set when it is set in over half the XXH64 hashes of the shingles."""
-    counts, total = np.zeros(64, np.int64), 0
-    for words in word_stretches(text, width - 1):
-        grams = zip(*(words[at:] for at in range(width))) if len(words) >= width else [words] if words else []
+    counts, total, words = np.zeros(64, np.int64), 0, []
+
+    def add(grams: Iterable[tuple[bytes, ...]]) -> None:
+        nonlocal counts, total
         hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(gram), 42) for gram in grams), np.uint64)
         counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.int64)
         total += len(hashes)
+
+    for words in word_stretches(text, width - 1):
+        add(zip(*(words[at:] for at in range(width))))
+    if words and not total:
+        add([tuple(words)])
     return int(np.packbits(counts * 2 > total, bitorder="little").view(np.uint64)[0])
 
 

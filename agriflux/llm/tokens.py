@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,6 +15,9 @@ ID = np.dtype("<u4")
 # Characters whose pieces are held in memory at once.
 STRETCH = 1_000_000
 
+# Characters of the longest piece that stays in memory.
+LONGEST_KEPT = 64
+
 # A piece may begin at a space that stands between two visible characters.
 _PIECES = re.compile(r"(?<=\S)(?= \S)")
 _SPACE_RUN = re.compile(r" \s")
@@ -40,15 +43,15 @@ class IdEncoder:
     """Encodes texts to little-endian 32-bit ids, looking repeated words up instead of merging again.
 
     Right for vocabularies whose pre-tokenizer always breaks before a space between two words, as
-    byte-level and word-end BPE do: there a text's ids are those of its pieces, joined. The ids of
-    the first ``keep`` distinct pieces stay in memory; later ones are encoded once per call.
+    byte-level and word-end BPE do: there a text's ids are those of its pieces, joined. Pieces used
+    lately stay in memory, up to twice ``keep`` of them and no long ones, some 50 MB in all.
     """
 
-    def __init__(self, vocabulary: str, keep: int = 1_000_000):
+    def __init__(self, vocabulary: str, keep: int = 100_000):
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.keep = keep
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens; an empty text has none."""
@@ -65,16 +68,16 @@ class IdEncoder:
         return [b"".join(parts) for parts in ids]
 
     def _encode_pieces(self, waiting: list[tuple[int, list[str]]], ids: list[list[bytes]]) -> None:
-        known = self.known
-        new = list({piece for _, parts in waiting for piece in parts if piece not in known})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {piece: np.array(e.ids, ID).tobytes() for piece, e in zip(new, encoded)}
-        if len(known) < self.keep:
-            known.update(found)
-        else:
-            known = ChainMap(found, known) if found else known
+        wanted = {piece for _, parts in waiting for piece in parts}
+        found = {piece: ids_ for piece in wanted if (ids_ := self.known.get(piece) or self.older.get(piece)) is not None}
+        new = [piece for piece in wanted if piece not in found]
+        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            found[piece] = np.array(encoded.ids, ID).tobytes()
+        self.known.update((piece, ids_) for piece, ids_ in found.items() if len(piece) <= LONGEST_KEPT)
+        if len(self.known) > self.keep:
+            self.older, self.known = dict(islice(self.known.items(), self.keep)), {}
         for at, parts in waiting:
-            ids[at].append(b"".join([known[piece] for piece in parts]))
+            ids[at].append(b"".join([found[piece] for piece in parts]))
 
 
 @lru_cache(maxsize=4)

@@ -97,7 +97,6 @@ def test_token_files_give_back_what_the_tokenizer_made(docs, none, scratch_dir):
     from tokenizers import Tokenizer
     path = jobs.vocabulary("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     files = token_files.write_store(docs, scratch_dir, path)
     rows = sorted(token_files.read_store(files, scratch_dir).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [None, *range(len(TEXTS)), len(TEXTS) - 1]
