@@ -118,7 +118,7 @@ def test_folder_is_published_in_one_call(spark, landing, scratch_dir):
     [run] = run_landing_folder(spark, landing, *rules, root).collect()
     assert (run.files_loaded, run.files_failed, run.files_empty, run.rows_processed) == (5, 4, 1, 5)
     rows = published_readings(spark, root)
-    assert rows.columns[-2:] == ["Site", "floor"] or rows.columns[-2:] == ["site", "floor"] or rows.columns[-2:] == ["floor", "site"]
+    assert {name.lower() for name in rows.columns[-2:]} == {"site", "floor"}
     assert {(r.sensor_id, r.value, r.site, r.floor) for r in rows.selectExpr("sensor_id", "value", "site", "floor").collect()} == {
         ("S1", 6.5, "north", 2), ("S1", 6.5, "south", None), ("a/b", 1.0, None, None), ("007", 2.0, None, None), ("x", 7.0, None, None)}
     failed = {os.path.basename(r.file_path): r.status for r in spark.read.parquet(pipeline.Layout(root).failed_files).collect()}
