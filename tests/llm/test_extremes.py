@@ -68,4 +68,4 @@ def test_quotes_within_words_and_names_of_paragraphs_cost_no_text():
     page = "".join(f'<p class="{name}">{long}</p>' for name in ("share-price", "search-and-rescue", "ad-hoc"))
     notices = "".join(f'<div class="{name}"><p>{long} Accept all.</p></div>' for name in ("gdpr", "privacy-bar", "paywall"))
     assert main_text.main_text(notices + page) == "\n".join([long] * 3)
-    assert main_text.main_text(None or "") == ""
+    assert main_text.main_text("<!-- only a comment") == ""
