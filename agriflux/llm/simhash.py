@@ -58,21 +58,42 @@ def fingerprints(text: Column, width: int = 3) -> Column:
     return simhash(text)
 
 
-def link_fingerprints(distinct: DataFrame) -> DataFrame:
+def changed_bits(value: str, bits: int) -> str:
+    """SQL for an array: a value of so many bits, then the value with each one of them flipped."""
+    return f"concat(array({value}), transform(sequence(0, {bits - 1}), i -> {value} ^ shiftleft(1L, i)))"
+
+
+def link_crowded(prints: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join fingerprints at most two bits apart, however many are alike.
+
+    Each is listed under itself and itself with one bit flipped: two fingerprints differ in one or two
+    bits exactly when they share such an entry. An entry has at most 65 members, all linked to the smallest.
+    """
+    entries = prints.select("fingerprint", F.explode(F.expr(changed_bits("fingerprint", 64))).alias("entry"))
+    return entries.select(F.col("fingerprint").alias("a"), F.min("fingerprint").over(Window.partitionBy("entry")).alias("b"))
+
+
+def link_fingerprints(distinct: DataFrame, crowd: int = 64) -> DataFrame:
     """Links ``a, b`` that join all fingerprints at most two bits apart, directly or through others.
 
-    Multi-index hashing with a ball of radius one in every segment of the fingerprint: a table
-    entry is one segment's value with at most one bit flipped, together with the other segments
-    as they are. Two fingerprints differ in one or two bits exactly when they share an entry, and
-    an entry has at most 65 members, however many near copies the corpus holds. Members are
-    linked to the smallest of their entry after their complete distance is verified.
+    Multi-index hashing: one table for each 32-bit half of the fingerprint. Of two bits that differ, one
+    half has at most one, so each fingerprint looks up its halves and all their one-bit changes, and
+    the complete distance to every match is verified. A table place with more than ``crowd``
+    fingerprints is not matched pair by pair: whoever looks it up is linked by ``link_crowded``.
     """
-    ball = F.expr("concat(array(fingerprint), transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i)))")
-    entries = distinct.select("fingerprint", F.explode(ball).alias("entry"))
-    smallest = F.min("fingerprint").over(Window.partitionBy("entry"))
-    return (entries.select(F.col("fingerprint").alias("a"), smallest.alias("b"))
-            .filter((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2))
-            .distinct())
+    halves = F.expr("inline(array(struct(0 AS half, fingerprint & 4294967295L AS place), "
+                    "struct(1 AS half, shiftrightunsigned(fingerprint, 32) AS place)))")
+    table = distinct.select("fingerprint", halves)
+    order = Window.partitionBy("half", "place").orderBy("fingerprint")
+    places = (table.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= crowd + 1)
+              .groupBy("half", "place").agg(F.collect_list("fingerprint").alias("members")))
+    ball = F.explode(F.expr(changed_bits("place", 32))).alias("place")
+    found = materialize(table.select("fingerprint", "half", ball).join(places, ["half", "place"])
+                        .filter("size(members) > 1 or members[0] != fingerprint").select("fingerprint", "members"))
+    near = (found.filter(F.size("members") <= crowd).select(F.col("fingerprint").alias("a"), F.explode("members").alias("b"))
+            .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2))
+    crowded = link_crowded(found.filter(F.size("members") > crowd).select("fingerprint").distinct())
+    return near.union(crowded).filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(df: DataFrame, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -118,7 +118,8 @@ def test_fingerprint_follows_its_definition():
     assert simhash.fingerprint("One two", 3) == xxhash.xxh64_intdigest("one two", 42)
 
 
-def test_linked_fingerprints_match_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [1, 4, 64])
+def test_linked_fingerprints_match_all_pairs(spark, crowd):
     dice, prints = random.Random(4), [0, -1]
     for _ in range(12):  # chains of one- and two-bit steps around random centres
         value = dice.getrandbits(64)
@@ -136,7 +137,7 @@ def test_linked_fingerprints_match_all_pairs(spark):
             if ((a ^ b) & (1 << 64) - 1).bit_count() <= 2:
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
-    links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
+    links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), crowd)
     got = {r.node: r.component for r in simhash.connected_components(links).collect()}
     assert {p: got.get(p, p) for p in prints} == {p: find(p) for p in prints}
 
