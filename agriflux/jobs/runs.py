@@ -16,7 +16,7 @@ from agriflux.jobs.common import LANDING_DIR, SETTINGS, tables
 from agriflux.jobs.ingest import INGEST_MANIFEST_SQL
 from agriflux.jobs.transform import rolling_sql, transform_sql
 from agriflux.operators import ingest, ledger, quality, rollups
-from agriflux.plans import history, pipeline, repair
+from agriflux.plans import history, partials, pipeline, repair
 from agriflux.plans.transform import ENRICHED_COLUMNS, daily_rolling
 from agriflux.session import new_run_dir
 from agriflux.sinks.published import publish, read_published
@@ -195,6 +195,36 @@ SELECT reading_type, count(*) AS record_count, avg(before) AS old_avg, avg(after
 FROM f GROUP BY reading_type
 """
 
+# Means per series and date without (before) and with (after) the new batch, and the dates it has rows on.
+PUBLISHED_CHANGES_SQL = f"""
+WITH h AS MATERIALIZED ({_HISTORY["rows"]}),
+before AS ({rolling_sql(f"SELECT * FROM h WHERE batch_id <> {_NEXT_BATCH_SQL}")}),
+after AS ({rolling_sql("SELECT * FROM h")}),
+fresh AS (SELECT DISTINCT sensor_id, reading_type, date, true AS gained FROM h WHERE batch_id = {_NEXT_BATCH_SQL}),
+a AS (SELECT after.*, gained, count(gained) OVER (PARTITION BY sensor_id, reading_type ORDER BY date
+                                                  ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS reached
+      FROM after LEFT JOIN fresh USING (sensor_id, reading_type, date))
+SELECT a.sensor_id, a.reading_type, a.date,
+       CASE WHEN b.date IS NULL THEN 'added' WHEN gained THEN 'updated' ELSE 'rolling' END AS change,
+       b.daily_avg_value AS old_daily_avg, a.daily_avg_value AS new_daily_avg,
+       b.rolling_7day_avg AS old_rolling_avg, a.rolling_7day_avg AS new_rolling_avg
+FROM a LEFT JOIN before b USING (sensor_id, reading_type, date) WHERE reached > 0
+"""
+
+# Recorded files that are still there, each in its committed batch.
+_COMMITTED_BATCHES = transform_sql(cleaning_sql(
+    f"(SELECT g.batch_id, r.* FROM readings r JOIN ({INGEST_MANIFEST_SQL}) m USING (file_path) "
+    f"JOIN ingest_ledger g USING (file_path) WHERE m.status = 'accepted' AND g.state = 'committed') AS batch_rows",
+    "batch_id")["clean"], "batch_id")
+
+WITHDRAW_BATCH_SQL = f"""
+WITH h AS ({_COMMITTED_BATCHES["rows"]}),
+c AS (SELECT date, sensor_id, count(*) AS n,
+             count(*) FILTER (WHERE batch_id = (SELECT max(batch_id) FROM ingest_ledger WHERE state = 'committed')) AS removed
+      FROM h GROUP BY date, sensor_id)
+SELECT date, sensor_id, removed AS rows_removed, n - removed AS rows_left FROM c WHERE removed > 0
+"""
+
 
 def _run(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     t = tables(spark, tables_dir)
@@ -350,3 +380,28 @@ def recalibrate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history.write_curated(uncalibrated, layout.curated, replace_all=True)
     pipeline.publish_all(spark, layout, SETTINGS)
     return repair.recalibrate(spark, t.calibration_rules, t.range_rules, root, SETTINGS)
+
+
+def published_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily and rolling means that the new batch adds or changes, with old and new value."""
+    t = tables(spark, tables_dir)
+    layout = pipeline.Layout(new_run_dir(spark, "changes"))
+    partials.day_parts(_curated_all(spark, tables_dir)).write.partitionBy("batch_id").parquet(layout.parts)
+    new_id = pipeline.next_batch(spark, layout, t.ledger)
+    pipeline.record_changes(spark, layout, new_id, SETTINGS)
+    return pipeline.read_changes(spark, layout, new_id)
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the committed batches, then take the newest back; what that removes per date and sensor."""
+    t = tables(spark, tables_dir)
+    root = new_run_dir(spark, "withdraw")
+    layout = pipeline.Layout(root)
+    committed = t.ledger.filter(F.col("state") == ledger.COMMITTED)
+    newest = committed.agg(F.max("batch_id")).first()[0]
+    pipeline.current_ledger(spark, layout, t.ledger)
+    files = _assignment(spark, tables_dir).join(committed.select("file_path"), "file_path", "left_semi")
+    rows = history.rows_with_batch(t.readings, files, SETTINGS.broadcast_rows)
+    history.write_curated(history.curated_rows(rows, t.calibration_rules, t.range_rules, SETTINGS), layout.curated, replace_all=True)
+    pipeline.publish_all(spark, layout, SETTINGS)
+    return repair.withdraw(spark, newest or 0, root, SETTINGS)

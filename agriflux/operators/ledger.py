@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 COMMITTED = "committed"
 PENDING = "pending"
+WITHDRAWN = "withdrawn"
 
 LEDGER_SCHEMA = "file_path string, batch_id bigint, state string, processed_at timestamp"
 

@@ -6,6 +6,8 @@ Layout of a job folder (``root``):
 * ``curated/batch_id=N``         transformed rows of each batch
 * ``parts/batch_id=N``           partial aggregates of each batch, merged into means and summaries
 * ``unpublished/batch_id=N``     partitions that a stopped run may have left out of date
+* ``changes/batch_id=N``         daily and rolling means that a batch added or changed
+* ``withdrawn/batch_id=N``       what taking a batch back removed
 * ``epochs``                     which batch each micro-batch of a stream became
 * ``published/date=D/sensor_id=S`` enriched readings served to analysts
 * ``daily_summary``, ``sensor_summary``  summary tables over the whole history
@@ -34,7 +36,7 @@ from pyspark.sql.utils import AnalysisException
 
 from agriflux.operators import ingest
 from agriflux.operators.cleaning import clean_readings
-from agriflux.operators.ledger import COMMITTED, LEDGER_SCHEMA, ledger_rows, pending_rows
+from agriflux.operators.ledger import COMMITTED, LEDGER_SCHEMA, WITHDRAWN, ledger_rows, pending_rows
 from agriflux.operators.quality import quality_metrics
 from agriflux.operators.timeops import bad_timestamp_rows
 from agriflux.plans.history import (
@@ -48,6 +50,7 @@ from agriflux.plans.history import (
 from agriflux.plans.partials import (
     PARTS_SCHEMA,
     day_parts,
+    mean_changes,
     merged_daily_summary,
     merged_rolling,
     merged_sensor_summary,
@@ -62,6 +65,8 @@ RUN_SCHEMA = ("batch_id bigint, files_seen bigint, files_loaded bigint, files_fa
               "files_empty bigint, rows_loaded bigint, rows_processed bigint")
 
 EPOCHS_SCHEMA = "stream string, epoch bigint, batch_id bigint"
+CHANGES_SCHEMA = ("sensor_id string, reading_type string, date date, change string, old_daily_avg double, "
+                  "new_daily_avg double, old_rolling_avg double, new_rolling_avg double")
 UNPUBLISHED_SCHEMA = "date date, sensor_id string, batch_id bigint"
 
 INCREMENTAL = "incremental"
@@ -89,6 +94,14 @@ class Layout:
     def unpublished(self) -> str:
         return f"{self.root}/unpublished"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/changes"
+
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.root}/withdrawn"
+
     @property
     def epochs(self) -> str:
         return f"{self.root}/epochs"
@@ -217,7 +230,7 @@ def run_files(spark: SparkSession, discovered: DataFrame, load: Loader, start_le
     """One run over discovered landing files; returns one row per batch processed (none when idle).
 
     ``mode``: ``incremental`` loads accepted files the ledger lacks; ``full`` rebuilds every
-    output from all accepted files as one new batch and rewrites the ledger; ``resume``
+    output from all accepted files but withdrawn ones as one new batch and rewrites the ledger; ``resume``
     finishes the ledger's pending batch from its recorded files. ``commit=False`` does all
     writes but leaves the ledger unchanged (a dry run; running again repeats the same batch).
     A pending batch without any loadable file is reported with zeros and committed; a rebuild
@@ -233,7 +246,7 @@ def run_files(spark: SparkSession, discovered: DataFrame, load: Loader, start_le
         wanted = pending_rows(ledger).select("file_path", "batch_id")
         found = discovered.join(wanted.select("file_path"), "file_path", "left_semi")
     elif mode == FULL:
-        found = discovered
+        found = ingest.unseen_files(discovered, ledger.filter(F.col("state") == WITHDRAWN))
     elif mode == INCREMENTAL:
         found = ingest.unseen_files(discovered, ledger)
     else:
@@ -259,6 +272,8 @@ def run_files(spark: SparkSession, discovered: DataFrame, load: Loader, start_le
                 _note_rebuild(spark, layout, 1)
             rows = _process(spark, layout, batch_id, files, readings, calibration_rules, range_rules,
                             settings, replace_all=(mode == FULL))
+            if mode != FULL:
+                record_changes(spark, layout, batch_id, settings)
         if commit and (stats["files_loaded"] or mode != FULL):
             _commit(spark, layout, ledger, batch_id, files, mode, run_start)
             if mode == FULL:
@@ -350,6 +365,17 @@ def publish_all(spark: SparkSession, layout: Layout, settings: Settings = Settin
     write_summaries(layout, parts)
 
 
+def record_changes(spark: SparkSession, layout: Layout, batch_id: int, settings: Settings = Settings()) -> None:
+    """Keep which published means a batch added or changed, for tables that follow them; a retry replaces the list."""
+    parts = read_rows(spark, layout.parts, PARTS_SCHEMA)
+    overwrite_table(mean_changes(parts, batch_id, settings), f"{layout.changes}/batch_id={batch_id}")
+
+
+def read_changes(spark: SparkSession, layout: Layout, batch_id: int) -> DataFrame:
+    """What ``record_changes`` kept of a batch."""
+    return read_rows(spark, f"{layout.changes}/batch_id={batch_id}", CHANGES_SCHEMA)
+
+
 def write_summaries(layout: Layout, parts: DataFrame) -> None:
     """Replace both summary tables, merged from the partial aggregates of all batches."""
     overwrite_table(merged_daily_summary(parts), layout.daily_summary)
@@ -391,6 +417,6 @@ def _commit(spark: SparkSession, layout: Layout, ledger: DataFrame, batch_id: in
     accepted = files.filter(F.col("status") == ingest.ACCEPTED).select("file_path")
     new = ledger_rows(accepted, batch_id, COMMITTED, run_start)
     if mode == FULL:
-        new.checkpoint().write.mode("overwrite").partitionBy("batch_id").parquet(layout.ledger)
+        new.union(ledger.filter(F.col("state") == WITHDRAWN).select(new.columns)).checkpoint().write.mode("overwrite").partitionBy("batch_id").parquet(layout.ledger)
     else:
         overwrite_partitions(new, layout.ledger, "batch_id")

@@ -69,6 +69,8 @@ RUNS = [
     (runs.resume_pending_batch, runs.RESUME_PENDING_BATCH_SQL),
     (runs.reload_rewritten_files, runs.RELOAD_REWRITTEN_FILES_SQL),
     (runs.recalibrate_history, runs.RECALIBRATE_HISTORY_SQL),
+    (runs.published_changes, runs.PUBLISHED_CHANGES_SQL),
+    (runs.withdraw_batch, runs.WITHDRAW_BATCH_SQL),
 ]
 
 
