@@ -18,11 +18,6 @@ from agriflux.session import lookup_join
 from agriflux.settings import SERIES_KEYS
 
 
-
-def _hour():
-    return F.expr("INTERVAL 1 HOUR")
-
-
 def range_issues(df: DataFrame, rules: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Types whose least value is below, or greatest above, their configured range.
 
@@ -70,15 +65,19 @@ def gap_report(hourly: DataFrame) -> DataFrame:
             .orderBy(F.desc("missing_hours"), *SERIES_KEYS))
 
 
-def missing_hours(hourly: DataFrame) -> DataFrame:
-    """Each hour without readings between a series' first and last hour: ``sensor_id, reading_type, hour_start``."""
+def missing_hours(hourly: DataFrame, stretch: int = 4096) -> DataFrame:
+    """Each hour without readings between a series' first and last hour: ``sensor_id, reading_type, hour_start``.
+
+    A gap is first cut into stretches of so many hours, then into hours, so that a sensor whose clock
+    was reset by centuries makes many small rows and no huge one.
+    """
     w = Window.partitionBy(*SERIES_KEYS).orderBy("hour_start")
-    nxt = hourly.select(*SERIES_KEYS, "hour_start", F.lead("hour_start").over(w).alias("next_hour"))
-    gaps = nxt.filter(F.col("next_hour").isNotNull()
-                      & (F.unix_seconds("next_hour") - F.unix_seconds("hour_start") > 3600))
-    step = _hour()
-    return gaps.select(*SERIES_KEYS, F.explode(F.sequence(
-        F.col("hour_start") + step, F.col("next_hour") - step, step)).alias("hour_start"))
+    begin = F.unix_seconds("hour_start")
+    gaps = (hourly.select(*SERIES_KEYS, begin.alias("begin"), ((F.lead(begin).over(w) - begin) / 3600 - 1).cast("bigint").alias("hours"))
+            .filter("hours > 0"))
+    cut = gaps.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("hours"), F.lit(stretch).cast("bigint"))).alias("first"))
+    nth = F.explode(F.sequence(F.col("first"), F.least(F.col("hours"), F.col("first") + (stretch - 1)))).alias("nth")
+    return cut.select(*SERIES_KEYS, "begin", nth).select(*SERIES_KEYS, F.timestamp_seconds(F.col("begin") + F.col("nth") * 3600).alias("hour_start"))
 
 
 def expected_hour_grid(hourly: DataFrame) -> DataFrame:

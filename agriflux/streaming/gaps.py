@@ -20,11 +20,16 @@ from agriflux.sinks.tables import overwrite_partitions, overwrite_table
 HOURS = "sensor_id string, reading_type string, hour_start timestamp"
 
 
+def _hours_path(root: str, epoch: int) -> str:
+    """Where the hours known after a micro-batch are kept, until the second one after it takes their place."""
+    return f"{root}/hours/{epoch % 2}"
+
+
 def _read_hours(spark: SparkSession, root: str, epoch: int) -> DataFrame:
     """The newest hours known after micro-batch ``epoch``; none before the first."""
     if epoch < 0:
         return spark.createDataFrame([], HOURS)
-    return spark.read.schema(HOURS).parquet(f"{root}/hours/{epoch}")
+    return spark.read.schema(HOURS).parquet(_hours_path(root, epoch))
 
 
 def gap_alert_stream(readings: DataFrame, root: str, checkpoint_path: str, zone: str,
@@ -33,13 +38,14 @@ def gap_alert_stream(readings: DataFrame, root: str, checkpoint_path: str, zone:
 
     Alerts go to ``root/alerts``, one partition per micro-batch. Incomplete rows and unparsable
     timestamps are left out. Each micro-batch writes its hours beside those of the one before, so
-    a replay after a failure starts from the same state and loses or repeats nothing.
+    a replay after a failure starts from the same state and loses or repeats nothing. Older ones are
+    written over: however long the stream runs, two copies of the state are kept.
     """
     def each_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         hours = with_hour_start(localize_time(drop_incomplete(batch), zone), zone)
         arrived = newest_hours(hours).persist()
-        overwrite_table(newest_hours(_read_hours(spark, root, epoch - 1).unionByName(arrived)), f"{root}/hours/{epoch}")
+        overwrite_table(newest_hours(_read_hours(spark, root, epoch - 1).unionByName(arrived)), _hours_path(root, epoch))
         alerts = newest_gaps(_read_hours(spark, root, epoch)).join(arrived, list(SERIES_KEYS), "left_semi")
         overwrite_partitions(alerts.withColumn("epoch", F.lit(epoch).cast("bigint")), f"{root}/alerts", "epoch")
         arrived.unpersist()
