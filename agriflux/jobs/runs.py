@@ -16,10 +16,11 @@ from agriflux.jobs.common import LANDING_DIR, SETTINGS, tables
 from agriflux.jobs.ingest import INGEST_MANIFEST_SQL
 from agriflux.jobs.transform import rolling_sql, transform_sql
 from agriflux.operators import ingest, ledger, quality, rollups
-from agriflux.plans import history, partials, pipeline, repair
+from agriflux.plans import compaction, history, partials, pipeline, repair
 from agriflux.plans.transform import ENRICHED_COLUMNS, daily_rolling
 from agriflux.session import new_run_dir
 from agriflux.sinks.published import publish, read_published
+from agriflux.streaming.landing import catch_up, from_readings
 
 _NEXT_BATCH_SQL = "(SELECT coalesce(max(batch_id), 0) + 1 FROM ingest_ledger)"
 
@@ -225,6 +226,34 @@ c AS (SELECT date, sensor_id, count(*) AS n,
 SELECT date, sensor_id, removed AS rows_removed, n - removed AS rows_left FROM c WHERE removed > 0
 """
 
+# New files, each upload day a batch.
+_BACKLOG_SQL = f"""
+SELECT m.file_path, m.row_count, CAST(l.modified_at AS DATE) AS upload_date,
+       {_NEXT_BATCH_SQL} - 1 + dense_rank() OVER (ORDER BY CAST(l.modified_at AS DATE)) AS batch_id
+FROM ({_UNSEEN_MANIFEST_SQL}) m JOIN landing_files l USING (file_path) WHERE m.status = 'accepted'
+"""
+
+_BACKLOG_ROWS = transform_sql(cleaning_sql(f"(SELECT a.batch_id, r.* FROM readings r JOIN ({_BACKLOG_SQL}) a "
+                                           f"USING (file_path)) AS batch_rows", "batch_id")["clean"], "batch_id")
+
+CATCH_UP_STREAM_SQL = f"""
+WITH f AS (SELECT batch_id, upload_date, count(*) AS files_loaded, CAST(sum(row_count) AS BIGINT) AS rows_loaded
+           FROM ({_BACKLOG_SQL}) GROUP BY ALL),
+n AS (SELECT batch_id, count(*) AS rows_processed, count(*) FILTER (WHERE anomalous_reading) AS anomaly_count
+      FROM ({_BACKLOG_ROWS["rows"]}) GROUP BY batch_id)
+SELECT batch_id, upload_date, files_loaded, rows_loaded, coalesce(rows_processed, 0) AS rows_processed,
+       coalesce(anomaly_count, 0) AS anomaly_count
+FROM f LEFT JOIN n USING (batch_id)
+"""
+
+# All that compaction reports but the number of files, which depends on their sizes.
+CLOSED_MONTHS_SQL = f"""
+WITH h AS ({_HISTORY["rows"]})
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(DISTINCT (date, sensor_id)) AS partitions,
+       count(*) AS record_count, min(timestamp_dt) AS first_reading, max(timestamp_dt) AS last_reading
+FROM h WHERE date < (SELECT date_trunc('month', max(date)) FROM h) GROUP BY 1
+"""
+
 
 def _run(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     t = tables(spark, tables_dir)
@@ -405,3 +434,19 @@ def withdraw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     history.write_curated(history.curated_rows(rows, t.calibration_rules, t.range_rules, SETTINGS), layout.curated, replace_all=True)
     pipeline.publish_all(spark, layout, SETTINGS)
     return repair.withdraw(spark, newest or 0, root, SETTINGS)
+
+
+def catch_up_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work off the files the ledger lacks as a stream, each upload day a batch; one row per day."""
+    t = tables(spark, tables_dir)
+    return catch_up(spark, ingest.discover_files(t.listing, LANDING_DIR), from_readings(t.listing, t.readings),
+                    t.calibration_rules, t.range_rules, new_run_dir(spark, "catch-up"), t.ledger, SETTINGS, days_at_once=28)
+
+
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all batches, then merge the files of all months but the newest; one row per closed month."""
+    root = new_run_dir(spark, "compact")
+    layout = pipeline.Layout(root)
+    history.write_curated(_curated_all(spark, tables_dir), layout.curated, replace_all=True)
+    pipeline.publish_all(spark, layout, SETTINGS)
+    return compaction.compact_closed_months(spark, root, SETTINGS)

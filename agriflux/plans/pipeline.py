@@ -10,6 +10,8 @@ Layout of a job folder (``root``):
 * ``withdrawn/batch_id=N``       what taking a batch back removed
 * ``epochs``                     which batch each micro-batch of a stream became
 * ``published/date=D/sensor_id=S`` enriched readings served to analysts
+* ``compacted``                  local dates published whole, as few large files
+* ``backlog/batch_id=N``         files of an upload day that a stream is to load
 * ``daily_summary``, ``sensor_summary``  summary tables over the whole history
 * ``quarantine/files/batch_id=N``  failed files with reasons (retried by the next run)
 * ``quarantine/rows/batch_id=N``   cleaned rows whose timestamp does not parse
@@ -28,6 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +59,9 @@ from agriflux.plans.partials import (
     merged_sensor_summary,
 )
 from agriflux.plans.transform import rows_from_cleaned
-from agriflux.session import lookup_join, use_utc
+from agriflux.session import lookup_join, materialize, use_utc
 from agriflux.settings import DATA_COLUMNS, Settings
-from agriflux.sinks.published import publish
+from agriflux.sinks.published import publish, publish_whole_day
 from agriflux.sinks.tables import overwrite_partitions, overwrite_table, replace_batches, write_metric_csv
 
 RUN_SCHEMA = ("batch_id bigint, files_seen bigint, files_loaded bigint, files_failed bigint, "
@@ -67,6 +70,7 @@ RUN_SCHEMA = ("batch_id bigint, files_seen bigint, files_loaded bigint, files_fa
 EPOCHS_SCHEMA = "stream string, epoch bigint, batch_id bigint"
 CHANGES_SCHEMA = ("sensor_id string, reading_type string, date date, change string, old_daily_avg double, "
                   "new_daily_avg double, old_rolling_avg double, new_rolling_avg double")
+COMPACTED_SCHEMA = "date date, finished boolean"
 UNPUBLISHED_SCHEMA = "date date, sensor_id string, batch_id bigint"
 
 INCREMENTAL = "incremental"
@@ -106,6 +110,14 @@ class Layout:
     def epochs(self) -> str:
         return f"{self.root}/epochs"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
+    @property
+    def backlog(self) -> str:
+        return f"{self.root}/backlog"
+
     @property
     def published(self) -> str:
         return f"{self.root}/published"
@@ -362,6 +374,8 @@ def publish_all(spark: SparkSession, layout: Layout, settings: Settings = Settin
     parts = read_rows(spark, layout.parts, PARTS_SCHEMA)
     publish(publishable(history, settings, daily=merged_rolling(parts, settings)), layout.published,
             settings.partition_columns, replace_all=True, clustered=True)
+    if _exists(spark, layout.compacted):
+        overwrite_table(spark.createDataFrame([], COMPACTED_SCHEMA), layout.compacted)
     write_summaries(layout, parts)
 
 
@@ -382,28 +396,48 @@ def write_summaries(layout: Layout, parts: DataFrame) -> None:
     overwrite_table(merged_sensor_summary(parts), layout.sensor_summary)
 
 
+def publish_days(layout: Layout, history: DataFrame, parts: DataFrame, dates: Sequence[dt.date], settings: Settings = Settings(),
+                 write: Callable[[DataFrame, dt.date], None] | None = None) -> None:
+    """Publish whole local dates anew from the curated history, each as few large files unless ``write`` differs.
+
+    Rows are enriched once for all dates; each date is then one small copy, several at a time.
+    """
+    if not dates:
+        return
+    write = write or (lambda rows, date: publish_whole_day(rows, layout.published, date))
+    days = F.col("date").isin(*dates)
+    rows = materialize(publishable(history.filter(days), settings, daily=merged_rolling(parts, settings).filter(days)))
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda date: write(rows.filter(F.col("date") == date), date), dates))
+
+
 def republish(layout: Layout, history: DataFrame, parts: DataFrame, touched: DataFrame, settings: Settings) -> None:
     """Rewrite the published partitions that a change to the ``touched`` ones reaches.
 
     Means come from the partial aggregates of the touched sensors, rows from the rewritten partitions
-    alone. A partition without rows is dropped with a rewrite of its date.
+    alone. A date that was compacted is written whole again, and so is one of which a partition
+    has no rows left.
     """
-    most, keys = settings.broadcast_rows, ["date", "sensor_id"]
+    most, keys, spark = settings.broadcast_rows, ["date", "sensor_id"], parts.sparkSession
     sensors = lookup_join(parts, touched.select("sensor_id").distinct(), "sensor_id", "left_semi", max_rows=most)
     changed = partitions_to_rewrite(sensors, touched, settings, most).checkpoint()
+    whole = [r["date"] for r in read_rows(spark, layout.compacted, COMPACTED_SCHEMA).select("date").distinct()
+             .join(changed.union(touched), "date", "left_semi").collect()]
+    apart = ~F.col("date").isin(*whole) if whole else F.lit(True)
+    changed = changed.filter(apart)
     first, last = changed.agg(F.min("date"), F.max("date")).first()
     if first is not None:
         rows = lookup_join(history.filter(F.col("date").between(first, last)), changed, keys, "left_semi", max_rows=most)
         publish(publishable(rows, settings, daily=merged_rolling(sensors, settings)), layout.published,
                 settings.partition_columns, clustered=True)
-    emptied = [r["date"] for r in touched.join(parts, keys, "left_anti").select("date").distinct().collect()]
+    emptied = [r["date"] for r in touched.filter(apart).join(parts, keys, "left_anti").select("date").distinct().collect()]
     if emptied and tuple(settings.partition_columns) != ("date", "sensor_id"):
         publish(publishable(history, settings, daily=merged_rolling(parts, settings)), layout.published,
                 settings.partition_columns, replace_all=True, clustered=True)
         return
-    for date in emptied:
-        rows = publishable(history.filter(F.col("date") == date), settings, daily=merged_rolling(parts, settings))
-        publish(rows.drop("date"), f"{layout.published}/date={date}", ["sensor_id"], replace_all=True)
+    publish_days(layout, history, parts, emptied, settings, lambda rows, date: publish(
+        rows.drop("date"), f"{layout.published}/date={date}", ["sensor_id"], replace_all=True))
+    publish_days(layout, history, parts, whole, settings)
 
 
 def _commit(spark: SparkSession, layout: Layout, ledger: DataFrame, batch_id: int, files: DataFrame,

@@ -14,13 +14,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agriflux.operators import ingest
-from agriflux.operators.ledger import COMMITTED, ledger_rows
+from agriflux.operators.ledger import COMMITTED, PENDING, ledger_rows, pending_rows
 from agriflux.plans import pipeline
+from agriflux.plans.history import rows_with_batch
+from agriflux.plans.partials import PARTS_SCHEMA
+from agriflux.session import use_utc
 from agriflux.settings import Settings
 from agriflux.sources.landing import load_landing, with_footers
 from agriflux.sinks.tables import overwrite_partitions, replace_batches
@@ -28,6 +31,7 @@ from agriflux.sinks.tables import overwrite_partitions, replace_batches
 # Checks a micro-batch's files and finds their rows: their manifest, and readings that include theirs.
 Loader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
+BACKLOG_SCHEMA = "file_path string, row_count bigint, upload_date date, first_batch bigint, batch_id bigint"
 ENTRY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -111,3 +115,68 @@ def publishing_stream(files: DataFrame, calibration_rules: DataFrame, range_rule
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def _plan_backlog(spark: SparkSession, layout: pipeline.Layout, discovered: DataFrame, load: Loader) -> int | None:
+    """Give each upload day of the new files a batch id, oldest first, and reserve it; the first id, or none.
+
+    A plan that was not worked off is continued. One that had reserved nothing yet is made anew.
+    """
+    ledger = pipeline.current_ledger(spark, layout).checkpoint()
+    plan = pipeline.read_rows(spark, layout.backlog, BACKLOG_SCHEMA)
+    reserved = plan.join(pending_rows(ledger).select("batch_id"), "batch_id", "left_semi")
+    first = reserved.agg(F.max("first_batch")).first()[0]
+    if first is None:
+        manifest, _ = load(ingest.unseen_files(discovered, ledger))
+        new = (manifest.filter(F.col("status") == ingest.ACCEPTED)
+               .select("file_path", "row_count", F.to_date("modified_at").alias("upload_date")).checkpoint())
+        if new.isEmpty():
+            return None
+        first = pipeline.next_batch(spark, layout, ledger)
+        days = new.select("upload_date").distinct().select(
+            "upload_date", F.lit(first).cast("bigint").alias("first_batch"),
+            (F.row_number().over(Window.orderBy("upload_date")) + (first - 1)).cast("bigint").alias("batch_id"))
+        overwrite_partitions(new.join(days, "upload_date").repartition("batch_id"), layout.backlog, "batch_id")
+        plan = pipeline.read_rows(spark, layout.backlog, BACKLOG_SCHEMA)
+    unreserved = plan.filter(F.col("first_batch") == first).join(ledger, "file_path", "left_anti")
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    overwrite_partitions(ledger_rows(unreserved, F.col("batch_id"), PENDING, stamp), layout.ledger, "batch_id")
+    return first
+
+
+def catch_up(spark: SparkSession, discovered: DataFrame, load: Loader, calibration_rules: DataFrame, range_rules: DataFrame,
+             root: str, start_ledger: DataFrame | None = None, settings: Settings = Settings(),
+             days_at_once: int = 7) -> DataFrame:
+    """Work off all new landing files as a stream, each upload day (UTC) as a batch of its own.
+
+    The ledger holds the files of all days as pending before the first is loaded, so scheduled runs leave
+    them alone and take later batch ids. A micro-batch brings up to ``days_at_once`` days; they are published
+    and committed together. After a stop, the next call goes on with the days still pending, and nothing is
+    lost or doubled. Returns one row per day: its files and rows, transformed rows, and anomalies.
+    """
+    use_utc(spark)
+    layout = pipeline.Layout(root)
+    pipeline.current_ledger(spark, layout, start_ledger)
+    first = _plan_backlog(spark, layout, discovered, load)
+
+    def each_batch(announced: DataFrame, epoch: int) -> None:
+        session = announced.sparkSession
+        waiting = (pending_rows(pipeline.current_ledger(session, layout))
+                   .join(announced.select("batch_id").distinct(), "batch_id", "left_semi").checkpoint())
+        batches = sorted(r["batch_id"] for r in waiting.select("batch_id").distinct().collect())
+        if not batches:
+            return
+        _, readings = load(discovered.join(waiting.select("file_path"), "file_path", "left_semi"))
+        rows = rows_with_batch(readings, waiting.select("file_path", "batch_id"), settings.broadcast_rows)
+        pipeline.process_batches(session, layout, batches, rows, calibration_rules, range_rules, settings)
+        overwrite_partitions(waiting.withColumn("state", F.lit(COMMITTED)), layout.ledger, "batch_id")
+
+    if first is not None:
+        (spark.readStream.schema(BACKLOG_SCHEMA).option("maxFilesPerTrigger", days_at_once).parquet(layout.backlog)
+         .writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/backlog_stream")
+         .trigger(availableNow=True).start().awaitTermination())
+    done = pipeline.read_rows(spark, layout.parts, PARTS_SCHEMA).groupBy("batch_id").agg(
+        F.sum("records").alias("rows_processed"), F.sum("anomalies").alias("anomaly_count"))
+    return (pipeline.read_rows(spark, layout.backlog, BACKLOG_SCHEMA).filter(F.col("first_batch") == F.lit(first))
+            .groupBy("batch_id", "upload_date").agg(F.count("*").alias("files_loaded"), F.sum("row_count").alias("rows_loaded"))
+            .join(done, "batch_id", "left").fillna(0, ["rows_processed", "anomaly_count"]))

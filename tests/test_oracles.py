@@ -71,6 +71,7 @@ RUNS = [
     (runs.recalibrate_history, runs.RECALIBRATE_HISTORY_SQL),
     (runs.published_changes, runs.PUBLISHED_CHANGES_SQL),
     (runs.withdraw_batch, runs.WITHDRAW_BATCH_SQL),
+    (runs.catch_up_stream, runs.CATCH_UP_STREAM_SQL),
 ]
 
 
@@ -87,6 +88,12 @@ def test_run_reports_match_sql(spark, job, sql):
     assert_matches_sql(job(spark, folder), sql, folder, job.__name__)
 
 
+def test_closed_months_keep_all_rows(spark):
+    folder = tables_dir("sf0.001")
+    months = runs.compact_history(spark, folder)
+    assert_matches_sql(months.drop("files"), runs.CLOSED_MONTHS_SQL, folder, "compact_history")
+
+
 def test_range_issue_bounds(spark):
     folder = tables_dir("sf0.001")
     df = quality.range_issues(spark, folder).select("reading_type", "bound", "actual", "expected")
