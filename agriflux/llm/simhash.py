@@ -80,6 +80,9 @@ def link_fingerprints(distinct: DataFrame, crowd: int = 64) -> DataFrame:
     half has at most one, so each fingerprint looks up its halves and all their one-bit changes, and
     the complete distance to every match is verified. A table place with more than ``crowd``
     fingerprints is not matched pair by pair: whoever looks it up is linked by ``link_crowded``.
+
+    A fingerprint makes 66 lookups, which size estimates miss; the join is told to shuffle, so that they
+    are never gathered to be sent to every task.
     """
     halves = F.expr("inline(array(struct(0 AS half, fingerprint & 4294967295L AS place), "
                     "struct(1 AS half, shiftrightunsigned(fingerprint, 32) AS place)))")
@@ -88,7 +91,7 @@ def link_fingerprints(distinct: DataFrame, crowd: int = 64) -> DataFrame:
     places = (table.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= crowd + 1)
               .groupBy("half", "place").agg(F.collect_list("fingerprint").alias("members")))
     ball = F.explode(F.expr(changed_bits("place", 32))).alias("place")
-    found = materialize(table.select("fingerprint", "half", ball).join(places, ["half", "place"])
+    found = materialize(table.select("fingerprint", "half", ball).join(places.hint("merge"), ["half", "place"])
                         .filter("size(members) > 1 or members[0] != fingerprint").select("fingerprint", "members"))
     near = (found.filter(F.size("members") <= crowd).select(F.col("fingerprint").alias("a"), F.explode("members").alias("b"))
             .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2))
@@ -108,10 +111,10 @@ def near_duplicates(df: DataFrame, width: int = 3, key: str = "doc_id", text: st
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
     roots = connected_components(link_fingerprints(distinct)).select(
         F.col("node").alias("fingerprint"), F.col("component").alias("root"))
-    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = members.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    named = members.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def keep_one(df: DataFrame, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:

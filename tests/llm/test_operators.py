@@ -142,6 +142,18 @@ def test_linked_fingerprints_match_all_pairs(spark, crowd):
     assert {p: got.get(p, p) for p in prints} == {p: find(p) for p in prints}
 
 
+def test_lookups_of_fingerprints_are_never_sent_whole_to_every_task(spark, monkeypatch):
+    joined = []
+
+    def written(df):
+        joined.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(simhash, "materialize", written)
+    simhash.link_fingerprints(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    assert "SortMergeJoin" in joined[0] and "Broadcast" not in joined[0]
+
+
 def test_one_of_each_group_of_copies_stays(docs, none):
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
     assert groups[0] == groups[1] == groups[2] == 0 and groups[6] == 5 and groups[3] == 3
