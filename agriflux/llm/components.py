@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternating star contraction: each node hands its larger neighbours to its smallest one, then
     its smaller ones, until only stars around the smallest nodes are left. Chains shorten by half
     or more each time, so even long ones take few passes. Each pass is written to the shared
-    folder, which keeps lineage short and survives lost executors. Nodes without a link to another
-    node, and null nodes, are not returned.
+    folder, which keeps lineage short and survives lost executors. Joins shuffle, as written links
+    take up far less room than in memory: sending them to every task could fill the driver. Nodes
+    without a link to another node, and null nodes, are not returned.
     """
     edges = (links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct())
@@ -36,11 +37,11 @@ def _large_stars(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select(
         F.col("a").alias("b"), F.least("a", "least").alias("least"))
-    return edges.join(least, "b").select("a", F.col("least").alias("b")).distinct()
+    return edges.join(least.hint("merge"), "b").select("a", F.col("least").alias("b")).distinct()
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least.select("a", "least")).distinct()
