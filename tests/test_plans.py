@@ -4,7 +4,7 @@ import os
 
 from agriflux.jobs import publish, quality, transform
 from agriflux.jobs.common import SETTINGS, tables
-from agriflux.operators import cleaning
+from agriflux.operators import cleaning, ingest
 from tests.conftest import tables_dir
 
 
@@ -47,6 +47,13 @@ def test_week_read_prunes_date_partitions(spark):
     assert {r.date.isoformat()[:8] for r in df.select("date").distinct().collect()} == {"2025-07-"}
 
 
+def test_file_summaries_do_not_multiply_rows_to_count_distinct_ones(spark):
+    t = tables(spark, tables_dir("sf0.001"))
+    steps = plan(ingest.summarize_files(t.readings)).splitlines()
+    expanded = next(i for i, line in enumerate(steps) if "Expand" in line)
+    assert any("Aggregate(key" in line and "sensor_id" in line for line in steps[expanded + 1:])
+
+
 def test_published_files_are_time_ordered(spark):
     df = publish.publish_partitioned_readings(spark, tables_dir("sf0.001"))
     one = df.inputFiles()[0]
