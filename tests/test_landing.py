@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agriflux.operators import ingest
-from agriflux.sources.landing import list_landing, read_landing_rows
+from agriflux.sources.landing import LISTING_SCHEMA, list_landing, load_landing, read_landing_rows
 
 
 @pytest.fixture
@@ -137,3 +137,13 @@ def test_missing_folder_is_an_empty_batch(spark, scratch_dir):
     root = os.path.join(scratch_dir, "job")
     assert run_landing_folder(spark, f"{scratch_dir}/nowhere", *rules_from_settings(spark, Settings()), root).collect() == []
     assert published_readings(spark, root).count() == 0
+
+
+def test_checked_files_are_not_read_again(spark, landing):
+    listed = ingest.discover_files(list_landing(spark, landing), "file:" + landing).collect()
+    manifest, rows = load_landing(spark.createDataFrame(listed, LISTING_SCHEMA))
+    assert any(landing in path for path in rows.inputFiles())
+    assert not any(landing in path for path in manifest.inputFiles())
+    found = {r.file_path.rsplit("/", 1)[1]: (r.status, r.row_count) for r in manifest.collect()}
+    assert found == {"empty.parquet": ("empty", 0), "good file.parquet": ("accepted", 2), "junk.parquet": ("unreadable", None),
+                     "nobattery.parquet": ("missing_columns", 0), "typed+extra.parquet": ("accepted", 1)}
