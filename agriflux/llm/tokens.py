@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 ID = np.dtype("<u4")
 
 # Characters whose pieces are held in memory at once.
-STRETCH = 1_000_000
+STRETCH = 2_000_000
 
 # Characters of the longest piece that stays in memory.
 LONGEST_KEPT = 64
 
-# A piece may begin at a space that stands between two visible characters.
-_PIECES = re.compile(r"(?<=\S)(?= \S)")
-_SPACE_RUN = re.compile(r" \s")
+# A piece may begin at a space or line break after a visible character, and after a lone line break.
+_PIECES = re.compile(r"(?<=\S)(?=[ \n])|(?<=\S\n)(?=\S)")
+_SPACE_RUN = re.compile(r"\s\s")
+
+# A Latin word with its space, and the punctuation after it; apostrophes may belong to endings.
+_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def stretches(text: str) -> Iterator[str]:
@@ -33,26 +37,46 @@ def stretches(text: str) -> Iterator[str]:
 
 
 def pieces(text: str) -> list[str]:
-    """Cut a text before each space that parts two words; joined again, the pieces are the text."""
-    if _SPACE_RUN.search(text):
+    """Cut a text before spaces and around line breaks that part two words; joined again, the pieces are the text."""
+    if "\0" in text or _SPACE_RUN.search(text):
         return _PIECES.split(text)
-    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _PIECES.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
+def _byte_letters() -> str:
+    """The visible characters that byte-level vocabularies write for the 256 bytes."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return "".join(chr(byte if byte in shown else 256 + hidden.index(byte)) for byte in range(256))
 
 
 class IdEncoder:
     """Encodes texts to little-endian 32-bit ids, looking repeated words up instead of merging again.
 
-    Right for vocabularies whose pre-tokenizer always breaks before a space between two words, as
-    byte-level and word-end BPE do: there a text's ids are those of its pieces, joined. Pieces used
-    lately stay in memory, up to twice ``keep`` of them and no long ones, some 50 MB in all.
+    Right for vocabularies whose pre-tokenizer always breaks before a space between two words, around a
+    line break, and between letters and punctuation, as byte-level and word-end BPE do: there a text's
+    ids are those of its pieces, joined. Words used lately stay in memory, up to twice ``keep`` of them
+    and no long ones, some 50 MB in all. New Latin words go straight to the vocabulary's merges, since
+    there is nothing to break in them.
     """
 
     def __init__(self, vocabulary: str, keep: int = 100_000):
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.letters = _byte_letters()
+        self.fold = self._fold()
         self.keep = keep
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _fold(self) -> Callable[[str], str] | None:
+        """How spaced words reach the merges: as they are, or in lower case without spaces; None if otherwise."""
+        probe = " Aé\n É"
+        text = self.tokenizer.normalizer.normalize_str(probe) if self.tokenizer.normalizer else probe
+        breaks = self.tokenizer.pre_tokenizer
+        seen = [word for word, _ in breaks.pre_tokenize_str(text)] if breaks else []
+        return {("ĠAÃ©", "Ċ", "ĠÃī"): str, ("aÃ©", "Ã©"): lambda words: words.lower().replace(" ", "")}.get(tuple(seen))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens; an empty text has none."""
         ids: list[list[bytes]] = [[] for _ in texts]
@@ -68,16 +92,48 @@ class IdEncoder:
         return [b"".join(parts) for parts in ids]
 
     def _encode_pieces(self, waiting: list[tuple[int, list[str]]], ids: list[list[bytes]]) -> None:
-        wanted = {piece for _, parts in waiting for piece in parts}
-        found = {piece: ids_ for piece in wanted if (ids_ := self.known.get(piece) or self.older.get(piece)) is not None}
-        new = [piece for piece in wanted if piece not in found]
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            found[piece] = np.array(encoded.ids, ID).tobytes()
-        self.known.update((piece, ids_) for piece, ids_ in found.items() if len(piece) <= LONGEST_KEPT)
-        if len(self.known) > self.keep:
-            self.older, self.known = dict(islice(self.known.items(), self.keep)), {}
+        known, split, words, others = self.known, {}, set(), set()
+        for piece in set().union(*(parts for _, parts in waiting)):
+            if piece in known:
+                continue
+            if word := _WORD.fullmatch(piece):
+                word, ending = word.groups()
+                words.add(word)
+                if ending:
+                    others.add(ending)
+                    split[piece] = word, ending
+            else:
+                others.add(piece)
+        self._learn(words, self._encode_words)
+        self._learn(others, self._encode_whole)
+        for piece, (word, ending) in split.items():
+            known[piece] = known[word] + known[ending]
         for at, parts in waiting:
-            ids[at].append(b"".join([found[piece] for piece in parts]))
+            ids[at].append(b"".join([known[piece] for piece in parts]))
+        for passing in (split, [piece for piece in words | others if len(piece) > LONGEST_KEPT]):
+            for piece in passing:
+                del known[piece]
+        if len(known) > self.keep:
+            self.older, self.known = dict(islice(known.items(), self.keep)), {}
+
+    def _learn(self, wanted: set[str], encode: Callable[[list[str]], list[Encoding]]) -> None:
+        known, older = self.known, self.older
+        new = []
+        for piece in wanted:
+            if piece in older:
+                known[piece] = older[piece]
+            elif piece not in known:
+                new.append(piece)
+        known.update(zip(new, [np.array(one.ids, ID).tobytes() for one in encode(new)]))
+
+    def _encode_whole(self, new: list[str]) -> list[Encoding]:
+        return self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+
+    def _encode_words(self, new: list[str]) -> list[Encoding]:
+        if not new or not self.fold:
+            return self._encode_whole(new)
+        shown, _ = charmap_decode(self.fold("\n".join(new)).encode(), "strict", self.letters)
+        return self.merges.encode_batch_fast(shown.split("Ċ"), add_special_tokens=False)
 
 
 @lru_cache(maxsize=4)

@@ -35,6 +35,18 @@ def test_ids_are_those_of_the_plain_call(name):
     assert len(quick.known) + len(quick.older) <= 40 + 100
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_mark_or_line_break_follows(name, monkeypatch):
+    quick, seen = IdEncoder(jobs.vocabulary(name)), []
+    words, whole = quick._encode_words, quick._encode_whole
+    monkeypatch.setattr(quick, "_encode_words", lambda new: seen.extend(new) or words(new))
+    monkeypatch.setattr(quick, "_encode_whole", lambda new: seen.extend(new) or whole(new))
+    text = "a Löwe, a Löwe. a Löwe\nA Löwe?! a Löwe\t\n\nL'Été d'un an "
+    plain = Tokenizer.from_file(jobs.vocabulary(name)).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(quick.encode([text])[0], "<u4").tolist() == plain
+    assert seen.count(" Löwe") == 1 and not {" Löwe,", " Löwe.", " Löwe?!"} & set(seen)
+
+
 def test_samples_of_huge_tables_are_not_empty():
     assert pu_learning.sample_threshold(20_000, 10 ** 12) + 2 ** 63 == 20_000 * 2 ** 64 // 10 ** 12
     assert pu_learning.sample_threshold(5, 3) == 2 ** 63 - 1
