@@ -1,6 +1,7 @@
 """Plan checks: no Python on readings, windows keyed by series, small lookups broadcast, pruning."""
 
 import os
+from urllib.parse import unquote
 
 from agriflux.jobs import publish, quality, transform
 from agriflux.jobs.common import SETTINGS, tables
@@ -56,7 +57,7 @@ def test_file_summaries_do_not_multiply_rows_to_count_distinct_ones(spark):
 
 def test_published_files_are_time_ordered(spark):
     df = publish.publish_partitioned_readings(spark, tables_dir("sf0.001"))
-    one = df.inputFiles()[0]
+    one = unquote(df.inputFiles()[0])
     rows = spark.read.parquet(one).collect()
     stamps = [r.timestamp_dt for r in rows]
     assert stamps == sorted(stamps)
